@@ -132,3 +132,42 @@ def per_hour_cells(positions: DataFrame) -> DataFrame:
         F.sum("price").alias("price_sum"),
         F.count("price").alias("price_count"),
     )
+
+
+# ---- Reference SQL (DuckDB) stating what each aggregate returns ------------------------------
+
+COUNT_ROWS_SQL = "SELECT count(*) AS rows FROM positions"
+
+DISTINCT_DIMENSIONS_SQL = """
+SELECT count(DISTINCT city) AS n_cities, count(DISTINCT query) AS n_queries FROM positions
+"""
+
+ATTACH_SCALARS_SQL = """
+SELECT p.*, d.n_cities, d.n_queries
+FROM positions AS p,
+     (SELECT count(DISTINCT city) AS n_cities, count(DISTINCT query) AS n_queries FROM positions) AS d
+"""
+
+GROUPED_AVG_SQL = """
+SELECT city, count(*) AS rows, avg(price) AS avg_price, avg(position) AS avg_position
+FROM positions GROUP BY city
+"""
+
+GLOBAL_AVG_SQL = "SELECT avg(price) AS avg_price, avg(position) AS avg_position FROM positions"
+
+GROUPED_MIN_SQL = """
+SELECT date_trunc('hour', created_at) AS hour, min(price) AS min_price, min(position) AS min_position
+FROM positions GROUP BY 1
+"""
+
+RUNNING_AVG_POSITION_SQL = """
+WITH t AS (
+  SELECT brand || ' ' || name AS product, query, CAST(created_at AS DATE) AS day, position FROM positions
+), r AS (
+  SELECT product, query, day,
+         avg(position) OVER (PARTITION BY product, query ORDER BY day ASC NULLS LAST) AS running_avg
+  FROM t
+)
+SELECT product, query, day, count(*) AS rows, any_value(running_avg) AS running_avg
+FROM r GROUP BY 1, 2, 3
+"""

@@ -308,3 +308,104 @@ def nested_get(raw_pages: DataFrame) -> DataFrame:
         get_string(v, "$.products[0].brand").alias("first_brand"),
         get_double(v, "$.products[0].sizes[0].price.basic").alias("first_basic"),
     )
+
+
+# ---- Reference SQL (DuckDB) stating what each page operator returns --------------------------
+
+# Decoded cards of distinct landed pages: body and products types, every card
+# with its 0-based index, key presence, size count, first basic price and
+# listing position. ``{page_cap}`` is a predicate on ``page``.
+_LANDED_CARDS_SQL = """
+WITH pages AS (
+  SELECT DISTINCT created_at, city, query, page, status, body, landed_at FROM raw_pages WHERE {page_cap}
+), typed AS (
+  SELECT *, CASE WHEN status = 200 AND json_valid(body) THEN json_type(body) END AS body_type FROM pages
+), typed2 AS (
+  SELECT *, CASE WHEN body_type = 'OBJECT' THEN json_type(body, '$.products') END AS products_type FROM typed
+), cards AS (
+  SELECT created_at, city, query, page, CAST(i AS INTEGER) AS idx,
+         json_extract(body, '$.products[' || i || ']') AS card
+  FROM (SELECT *, unnest(range(CAST(json_array_length(body, '$.products') AS BIGINT))) AS i
+        FROM typed2 WHERE status = 200 AND products_type = 'ARRAY')
+), brands AS (
+  SELECT DISTINCT brand FROM tracked_brands WHERE brand IS NOT NULL
+), ranked AS (
+  SELECT c.*, json_extract_string(card, '$.brand') AS brand, json_extract_string(card, '$.name') AS name,
+         json_exists(card, '$.brand') AS has_brand, json_exists(card, '$.name') AS has_name,
+         CASE WHEN json_type(card, '$.sizes') = 'ARRAY' THEN json_array_length(card, '$.sizes') ELSE 0 END AS n_sizes,
+         TRY_CAST(json_extract_string(card, '$.sizes[0].price.basic') AS DOUBLE) AS basic,
+         CAST(row_number() OVER (PARTITION BY created_at, city, query ORDER BY page, idx) AS INTEGER) AS position
+  FROM cards AS c
+), problems AS (
+  SELECT created_at, city, query, page,
+         CASE WHEN status IS NULL THEN 0 WHEN body_type IS DISTINCT FROM 'OBJECT' THEN 1 ELSE 2 END AS p
+  FROM typed2
+  WHERE status IS NULL
+     OR (status = 200 AND (body_type IS DISTINCT FROM 'OBJECT'
+                           OR (products_type IS NOT NULL AND products_type <> 'ARRAY')))
+  UNION ALL
+  SELECT created_at, city, query, page, 3 FROM ranked WHERE NOT has_brand
+  UNION ALL
+  SELECT r.created_at, r.city, r.query, r.page, CASE WHEN NOT r.has_name THEN 4 ELSE 5 END
+  FROM ranked AS r JOIN brands AS b ON r.brand = b.brand
+  WHERE NOT r.has_name OR (r.n_sizes > 0 AND r.basic IS NULL)
+)
+"""
+
+OK_PAGES_SQL = "SELECT DISTINCT * FROM raw_pages WHERE status = 200"
+
+PAGE_CAP_SQL = "SELECT DISTINCT * FROM raw_pages WHERE page <= 2"
+
+EXPLODE_CARDS_SQL = _LANDED_CARDS_SQL.format(page_cap="true") + """
+SELECT created_at, city, query, page, idx, name, brand FROM ranked
+"""
+
+TRACKED_BRANDS_SQL = _LANDED_CARDS_SQL.format(page_cap="true") + """
+SELECT created_at, city, query, page, idx, name, r.brand
+FROM ranked AS r JOIN brands AS b ON r.brand = b.brand
+"""
+
+FIRST_SIZE_PRICE_SQL = _LANDED_CARDS_SQL.format(page_cap="true") + """
+SELECT created_at, city, query, page, idx,
+       CAST(CASE WHEN n_sizes > 0 THEN round(basic / 1000) ELSE -1 END AS INTEGER) AS price
+FROM ranked
+"""
+
+LISTING_POSITION_SQL = _LANDED_CARDS_SQL.format(page_cap="page <= 2") + """
+SELECT created_at, city, query, page, idx, position FROM ranked
+"""
+
+COLLECT_POSITIONS_SQL = _LANDED_CARDS_SQL.format(page_cap="page <= 2") + """
+SELECT r.name, r.brand, r.position,
+       CAST(CASE WHEN r.n_sizes > 0 THEN round(r.basic / 1000) ELSE -1 END AS INTEGER) AS price,
+       r.created_at, r.query, r.city
+FROM ranked AS r JOIN brands AS b ON r.brand = b.brand
+WHERE r.created_at NOT IN (SELECT created_at FROM problems)
+"""
+
+REJECTED_RUNS_SQL = _LANDED_CARDS_SQL.format(page_cap="page <= 2") + """
+SELECT created_at,
+       (['transport_error', 'not_json', 'null_products', 'missing_brand', 'missing_name', 'missing_price'])[min(p) + 1]
+         AS reason,
+       count(DISTINCT (city, query, page)) AS bad_pages
+FROM problems
+GROUP BY created_at
+"""
+
+VALID_RUNS_SQL = _LANDED_CARDS_SQL.format(page_cap="page <= 2") + """
+SELECT DISTINCT * FROM raw_pages WHERE created_at NOT IN (SELECT created_at FROM problems)
+"""
+
+NESTED_GET_SQL = _LANDED_CARDS_SQL.format(page_cap="true") + """
+SELECT created_at, city, query, page,
+       CAST(CASE WHEN body_type = 'OBJECT' THEN
+              CASE WHEN products_type IS NULL THEN 0
+                   WHEN products_type = 'ARRAY' THEN json_array_length(body, '$.products') END
+            END AS INTEGER) AS n_cards,
+       CASE WHEN body_type = 'OBJECT' THEN json_extract_string(body, '$.products[0].brand') END AS first_brand,
+       CASE WHEN body_type = 'OBJECT'
+            THEN TRY_CAST(json_extract_string(body, '$.products[0].sizes[0].price.basic') AS DOUBLE) END
+         AS first_basic
+FROM typed2
+WHERE status = 200
+"""

@@ -331,3 +331,72 @@ def product_query_pivot(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     phrases = bounded_list(t.search_queries(), "query").first()["query"]
     return reports.product_query_pivot(t.positions(), phrases)
+
+
+# ---- Reference SQL (DuckDB) for the jobs defined here ----------------------------------------
+
+SCAN_POSITIONS_SQL = "SELECT name, brand, position, price, created_at, query, city FROM positions"
+
+DATE_FILTER_SQL = """
+WITH last AS (SELECT max(CAST(created_at AS DATE)) AS d FROM positions)
+SELECT p.* FROM positions AS p, last
+WHERE CAST(p.created_at AS DATE) BETWEEN last.d - 2 AND last.d
+"""
+
+CITY_FILTER_SQL = "SELECT * FROM positions WHERE city IN ('Северогорск', 'Port Aldery')"
+
+BRAND_FILTER_SQL = "SELECT * FROM positions WHERE brand = 'Kalvaro'"
+
+ROUND_TO_INT_SQL = """
+SELECT CAST(created_at AS DATE) AS day, CAST(round(avg(position)) AS INTEGER) AS avg_position
+FROM positions GROUP BY 1
+"""
+
+RATIO_SQL = """
+WITH dims AS (SELECT count(DISTINCT city) AS c, count(DISTINCT query) AS q FROM positions)
+SELECT brand, CASE WHEN min(dims.c) * min(dims.q) = 0 THEN NULL
+                   ELSE count(*)::DOUBLE / (min(dims.c) * min(dims.q) * 200) END AS ratio
+FROM positions, dims GROUP BY brand
+"""
+
+HOUR_BUCKET_SQL = """
+SELECT DISTINCT created_at, date_trunc('hour', created_at) AS hour FROM positions WHERE created_at IS NOT NULL
+"""
+
+DAY_LABEL_SQL = """
+SELECT DISTINCT created_at, strftime(created_at, '%d-%m-%Y') AS day FROM positions WHERE created_at IS NOT NULL
+"""
+
+DAY_OF_SQL = """
+SELECT DISTINCT created_at, CAST(created_at AS DATE) AS day FROM positions WHERE created_at IS NOT NULL
+"""
+
+TO_ZONE_SQL = """
+SELECT DISTINCT created_at,
+       CAST(timezone('UTC', timezone('Europe/Moscow', created_at)) AS TIMESTAMP) AS converted
+FROM positions WHERE created_at IS NOT NULL
+"""
+
+PRODUCT_LABEL_SQL = """
+SELECT DISTINCT brand, name, brand || ' ' || name AS product FROM positions
+"""
+
+SORT_BY_HOUR_SQL = """
+SELECT hour, CAST(row_number() OVER (ORDER BY hour ASC NULLS LAST) AS INTEGER) AS ordinal
+FROM (SELECT DISTINCT date_trunc('hour', created_at) AS hour FROM positions)
+ORDER BY ordinal
+"""
+
+SORT_BY_DAY_LABEL_SQL = """
+SELECT day, CAST(row_number() OVER (ORDER BY day ASC NULLS LAST) AS INTEGER) AS ordinal
+FROM (SELECT DISTINCT strftime(created_at, '%d-%m-%Y') AS day FROM positions)
+ORDER BY ordinal
+"""
+
+STRIP_BLANKS_SQL = """
+SELECT DISTINCT query,
+       regexp_replace(replace(replace(query, ' ', ''), chr(10), ''),
+                      '^[\\t\\x0b\\x0c\\r\\x1c-\\x1f\\x85\\xa0\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+|[\\t\\x0b\\x0c\\r\\x1c-\\x1f\\x85\\xa0\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+$',
+                      '', 'g') AS searched
+FROM search_queries
+"""
