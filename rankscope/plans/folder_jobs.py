@@ -400,3 +400,14 @@ SELECT DISTINCT query,
                       '', 'g') AS searched
 FROM search_queries
 """
+
+
+def _combined_sql() -> str:
+    return (
+        "SELECT name, brand, position, price, created_at, query, city FROM positions UNION ALL ("
+        + pages.COLLECT_POSITIONS_SQL
+        + ")"
+    )
+
+
+COMBINE_BATCHES_SQL = _combined_sql()
