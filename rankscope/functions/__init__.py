@@ -7,6 +7,7 @@ from rankscope.functions.landed_json import (
     has_key,
     is_json_null,
     is_json_object,
+    json_object_text,
     parse_body,
     products_or_empty,
 )
@@ -32,6 +33,7 @@ __all__ = [
     "hour_bucket",
     "is_json_null",
     "is_json_object",
+    "json_object_text",
     "parse_body",
     "product_label",
     "products_or_empty",

@@ -20,10 +20,28 @@ def parse_body(body: ColumnOrName) -> Column:
 
 
 def is_json_object(v: ColumnOrName) -> Column:
-    """True when the parsed value is a JSON object; false for anything else or null."""
+    """True when the parsed value is a JSON object; false for anything else or null.
+
+    This converts the object's top level; ``json_object_text`` is cheaper when
+    the text is at hand.
+    """
     return F.coalesce(F.try_variant_get(col(v), "$", "map<string,variant>").isNotNull(), F.lit(False))
 
 
+def json_object_text(body: ColumnOrName) -> Column:
+    """True when the text starts (after JSON whitespace) with ``{``.
+
+    Together with a successful parse this means the body is a JSON object,
+    without converting anything.
+    """
+    return F.coalesce(F.regexp_like(col(body), F.lit(r"^[ \t\n\r]*\{")), F.lit(False))
+
+
+def empty_variants() -> Column:
+    """An empty ``array<variant>``."""
+    return F.array().cast("array<variant>")
+
+
 def has_key(v: ColumnOrName, path: str) -> Column:
     """True when the path exists, even if its value is JSON null."""
     return F.try_variant_get(col(v), path, "variant").isNotNull()
@@ -49,15 +67,14 @@ def get_array(v: ColumnOrName, path: str) -> Column:
     return F.try_variant_get(col(v), path, "array<variant>")
 
 
-def products_or_empty(v: ColumnOrName) -> Column:
+def products_or_empty(v: ColumnOrName, is_object: ColumnOrName) -> Column:
     """The ``products`` array with an empty default when the key is missing.
 
-    Null when the body is not a JSON object or ``products`` is JSON null or not
-    an array.
+    Null when the body is not a JSON object (``is_object`` false) or
+    ``products`` is JSON null or not an array.
     """
     parsed = col(v)
-    return (
-        F.when(~is_json_object(parsed), F.lit(None))
-        .when(~has_key(parsed, "$.products"), F.array().cast("array<variant>"))
-        .otherwise(get_array(parsed, "$.products"))
+    return F.when(
+        col(is_object) & parsed.isNotNull(),
+        F.when(has_key(parsed, "$.products"), get_array(parsed, "$.products")).otherwise(empty_variants()),
     )

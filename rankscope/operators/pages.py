@@ -25,12 +25,14 @@ from rankscope.functions import (
     get_double,
     get_string,
     has_key,
-    is_json_object,
+    json_object_text,
     parse_body,
     products_or_empty,
     round_to_int,
 )
-from rankscope.operators.sizing import checked_broadcast
+from rankscope.functions.landed_json import empty_variants
+from rankscope.operators.sizing import bounded_list
+from rankscope.session import checkpoint_root
 from rankscope.schemas import CARD, LISTING, PAGE_KEY
 
 MAX_PAGE = 2
@@ -72,73 +74,112 @@ def _compact_card(card: Column, idx: Column) -> Column:
     )
 
 
-def compact_pages(raw_pages: DataFrame) -> DataFrame:
-    """Parse each landed page into its compact form (no shuffle).
+def tracked_brand_array(tracked_brands: DataFrame) -> Column:
+    """The distinct tracked brands as one sorted array (a size-checked scalar subquery)."""
+    return bounded_list(tracked_brands, "brand").scalar()
 
-    Output: the page key, ``status``, ``cards`` (null unless status is 200
-    and the body has a products array; empty when the key is missing),
-    ``n_cards`` and ``page_problem`` (index into ``PROBLEMS``, null if none).
+
+def compact_pages(raw_pages: DataFrame, brands: Column | None) -> DataFrame:
+    """Parse each landed page once into its compact form (map-side, no shuffle).
+
+    Output: the page key, ``status``, ``n_cards`` (cards of a counted
+    status-200 page), ``page_problem`` (index into ``PROBLEMS`` of the first
+    problem on the page, null if none) and ``cards``: the compact cards whose
+    brand is in ``brands`` (every card when ``brands`` is None), each with its
+    0-based ``idx`` in the page. The body text is dropped here.
     """
-    v = parse_body(F.col("body"))
-    ok = F.col("status") == 200
-    obj = is_json_object(v)
-    prods = products_or_empty(v)
-    cards = F.when(ok, F.transform(prods, _compact_card))
+    extra = [brands.alias("_brands")] if brands is not None else []
+    parsed = raw_pages.select(
+        *PAGE_KEY,
+        "status",
+        parse_body(F.col("body")).alias("v"),
+        json_object_text(F.col("body")).alias("obj_text"),
+        *extra,
+    )
+    v = F.col("v")
+    obj = F.col("obj_text") & v.isNotNull()
+    ok = F.coalesce(F.col("status") == 200, F.lit(False))
+    prods = products_or_empty(v, obj)
+    decoded = parsed.select(
+        *PAGE_KEY,
+        "status",
+        obj.alias("obj"),
+        F.when(ok, F.transform(prods, _compact_card)).alias("cards"),
+        *[F.col("_brands")] if brands is not None else [],
+    )
+
+    cards = F.col("cards")
+
+    def tracked(c: Column) -> Column:
+        return F.array_contains(F.col("_brands"), c["brand"]) if brands is not None else F.lit(True)
+
+    def no_price(c: Column) -> Column:
+        return (F.coalesce(c["n_sizes"], F.lit(0)) > 0) & c["basic"].isNull()
+
     page_problem = (
         F.when(F.col("status").isNull(), _problem_rank("transport_error"))
-        .when(ok & ~obj, _problem_rank("not_json"))
-        .when(ok & prods.isNull(), _problem_rank("null_products"))
+        .when(ok & ~F.col("obj"), _problem_rank("not_json"))
+        .when(ok & cards.isNull(), _problem_rank("null_products"))
+        .when(F.exists(cards, lambda c: ~c["has_brand"]), _problem_rank("missing_brand"))
+        .when(F.exists(cards, lambda c: tracked(c) & ~c["has_name"]), _problem_rank("missing_name"))
+        .when(F.exists(cards, lambda c: tracked(c) & no_price(c)), _problem_rank("missing_price"))
     )
-    parsed = raw_pages.select(*PAGE_KEY, "status", cards.alias("cards"), page_problem.alias("page_problem"))
-    return parsed.select(
+    kept = cards if brands is None else F.filter(cards, tracked)
+    return decoded.select(
         *PAGE_KEY,
         "status",
-        "cards",
-        F.coalesce(F.size("cards"), F.lit(0)).alias("n_cards"),
-        F.coalesce(
-            "page_problem",
-            F.when(F.exists("cards", lambda c: ~c["has_brand"]), _problem_rank("missing_brand")),
-        ).alias("page_problem"),
+        F.coalesce(F.size(cards), F.lit(0)).alias("n_cards"),
+        page_problem.alias("page_problem"),
+        kept.alias("cards"),
     )
 
 
-def listing_pages(raw_pages: DataFrame, max_page: int = MAX_PAGE) -> DataFrame:
-    """Compact counted pages clustered by listing, copies dropped, with card offsets.
+def spread_for_decode(raw_pages: DataFrame) -> DataFrame:
+    """Round-robin landed pages over the cores when the scan yields fewer splits.
 
-    ``offset`` is the number of cards on earlier counted pages of the same
-    listing; a failed or empty page adds nothing.
+    Parsing bodies is the costly step. A landing table of many files already
+    scans in parallel and is left as it is; a single large file written as
+    one row group would otherwise be parsed by one task.
     """
+    target = raw_pages.sparkSession.sparkContext.defaultParallelism
+    if raw_pages.rdd.getNumPartitions() < target:
+        return raw_pages.repartition(target)
+    return raw_pages
+
+
+def counted_pages(raw_pages: DataFrame, brands: Column | None, max_page: int = MAX_PAGE) -> DataFrame:
+    """``compact_pages`` of the pages that count (page <= max_page)."""
     capped = raw_pages.where(F.col("page") <= max_page) if max_page is not None else raw_pages
-    clustered = compact_pages(capped).repartition(*LISTING)
-    unique = clustered.dropDuplicates(PAGE_KEY)
+    return compact_pages(spread_for_decode(capped), brands)
+
+
+def listing_offsets(pages: DataFrame) -> DataFrame:
+    """Compact pages clustered by listing, copies dropped, each with its card ``offset``.
+
+    ``offset`` is the number of cards on earlier counted pages of the same
+    listing; a failed or empty page adds nothing. A listing is at most
+    ``max_page`` pages, so the window runs over two or three rows.
+    """
+    unique = pages.repartition(*LISTING).dropDuplicates(PAGE_KEY)
     earlier = Window.partitionBy(*LISTING).orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
     counted = F.when(F.col("status") == 200, F.col("n_cards")).otherwise(F.lit(0))
     return unique.withColumn("offset", F.coalesce(F.sum(counted).over(earlier), F.lit(0)).cast("int"))
 
 
 def ranked_cards(pages: DataFrame) -> DataFrame:
-    """One row per card of ``listing_pages`` with its 1-based listing position."""
-    exploded = pages.where(F.col("status") == 200).select(
-        *PAGE_KEY, "offset", "page_problem", F.explode("cards").alias("card")
-    )
+    """One row per kept card of ``listing_offsets`` with its 1-based listing position."""
+    exploded = pages.where(F.col("status") == 200).select(*PAGE_KEY, "offset", F.explode("cards").alias("card"))
     return exploded.select(
         *PAGE_KEY,
         F.col("card.idx").alias("idx"),
         (F.col("offset") + F.col("card.idx") + 1).alias("position"),
         F.col("card.name").alias("name"),
         F.col("card.brand").alias("brand"),
-        F.col("card.has_name").alias("has_name"),
         F.col("card.n_sizes").alias("n_sizes"),
         F.col("card.basic").alias("basic"),
     )
 
 
-def keep_tracked(cards: DataFrame, tracked_brands: DataFrame) -> DataFrame:
-    """Cards whose brand equals a tracked brand exactly; a null brand never matches."""
-    brands = checked_broadcast(tracked_brands.select("brand").where(F.col("brand").isNotNull()).distinct())
-    return cards.join(brands, "brand", "left_semi")
-
-
 def first_size_price(
     n_sizes: Column, basic: Column, divisor: int = PRICE_DIVISOR, missing: int = MISSING_PRICE
 ) -> Column:
@@ -148,24 +189,21 @@ def first_size_price(
     )
 
 
-def card_problem() -> Column:
-    """Problem of a tracked card: no ``name`` key, or a first size without a basic price."""
-    return F.when(~F.col("has_name"), _problem_rank("missing_name")).when(
-        (F.coalesce(F.col("n_sizes"), F.lit(0)) > 0) & F.col("basic").isNull(), _problem_rank("missing_price")
-    )
-
-
-def run_problems(pages: DataFrame, tracked: DataFrame) -> DataFrame:
-    """One row per (created_at, city, query, page) with a problem and its first problem code."""
-    page_level = pages.where(F.col("page_problem").isNotNull()).select(*PAGE_KEY, F.col("page_problem").alias("p"))
-    card_level = tracked.select(*PAGE_KEY, card_problem().alias("p")).where(F.col("p").isNotNull())
-    return page_level.unionByName(card_level).groupBy(*PAGE_KEY).agg(F.min("p").alias("p"))
-
+def rejected_runs_from(pages: DataFrame) -> DataFrame:
+    """Per malformed run: the first problem by the ``PROBLEMS`` order and the number of bad pages.
 
-def rejected_runs_from(problems: DataFrame) -> DataFrame:
-    """Per dropped run: the first problem by the ``PROBLEMS`` order and the number of bad pages."""
+    Problems are reduced per page (copies collapse), then per run: two small
+    aggregates with map-side partial aggregation.
+    """
     names = F.array(*[F.lit(p) for p in PROBLEMS])
-    return problems.groupBy("created_at").agg(
+    # Aggregate first and filter after: a filter on the derived problem code
+    # would be pushed below the decode and repeat it once per condition.
+    per_page = (
+        pages.groupBy(*PAGE_KEY)
+        .agg(F.min("page_problem").alias("p"))
+        .where(F.col("p").isNotNull())
+    )
+    return per_page.groupBy("created_at").agg(
         F.get(names, F.min("p")).alias("reason"),
         F.count(F.lit(1)).alias("bad_pages"),
     )
@@ -180,6 +218,16 @@ def drop_runs(df: DataFrame, bad_runs: DataFrame) -> DataFrame:
     return df.join(F.broadcast(bad_runs.select("created_at")), "created_at", "left_anti")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder, cutting its lineage.
+
+    Used for the compact pages, which both the ranking and the run checks
+    read: the bodies are then scanned and parsed once.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def collect_positions(
     raw_pages: DataFrame,
     tracked_brands: DataFrame,
@@ -203,11 +251,10 @@ def collect_with_rejections(
     price_divisor: int = PRICE_DIVISOR,
     missing_price: int = MISSING_PRICE,
 ) -> tuple[DataFrame, DataFrame]:
-    """``collect_positions`` plus the rejected runs, sharing one decode and one shuffle."""
-    pages = listing_pages(raw_pages, max_page)
-    tracked = keep_tracked(ranked_cards(pages), tracked_brands)
-    rejected = rejected_runs_from(run_problems(pages, tracked))
-    stored = drop_runs(tracked, rejected).select(
+    """``collect_positions`` plus the rejected runs, from one decode of the bodies."""
+    pages = materialize(counted_pages(raw_pages, tracked_brand_array(tracked_brands), max_page))
+    rejected = rejected_runs_from(pages)
+    stored = drop_runs(ranked_cards(listing_offsets(pages)), rejected).select(
         "name",
         "brand",
         F.col("position").cast("int").alias("position"),
@@ -221,9 +268,8 @@ def collect_with_rejections(
 
 def rejected_runs(raw_pages: DataFrame, tracked_brands: DataFrame, max_page: int = MAX_PAGE) -> DataFrame:
     """Runs dropped whole, with the first problem (by ``PROBLEMS`` order) and bad page count."""
-    pages = listing_pages(raw_pages, max_page)
-    tracked = keep_tracked(ranked_cards(pages), tracked_brands)
-    return rejected_runs_from(run_problems(pages, tracked)).select("created_at", "reason", "bad_pages")
+    pages = counted_pages(raw_pages, tracked_brand_array(tracked_brands), max_page)
+    return rejected_runs_from(pages).select("created_at", "reason", "bad_pages")
 
 
 def valid_runs(raw_pages: DataFrame, tracked_brands: DataFrame, max_page: int = MAX_PAGE) -> DataFrame:
@@ -235,15 +281,21 @@ def valid_runs(raw_pages: DataFrame, tracked_brands: DataFrame, max_page: int =
 # ---- Page-level views of the landed JSON -------------------------------------------------
 
 
+def _parsed_ok_pages(raw_pages: DataFrame) -> DataFrame:
+    """Distinct status-200 pages with the body parsed once (``v``) and its ``products``."""
+    pages = distinct_pages(raw_pages.where(F.col("status") == 200))
+    parsed = pages.select(
+        *PAGE_KEY, parse_body(F.col("body")).alias("v"), json_object_text(F.col("body")).alias("obj_text")
+    )
+    return parsed.select(*PAGE_KEY, "v", products_or_empty("v", "obj_text").alias("products"))
+
+
 def card_rows(raw_pages: DataFrame) -> DataFrame:
     """One row per card of every distinct status-200 page with a products array.
 
     Every page number and every run counts, malformed runs included.
     """
-    pages = distinct_pages(raw_pages.where(F.col("status") == 200))
-    v = parse_body(F.col("body"))
-    parsed = pages.select(*PAGE_KEY, products_or_empty(v).alias("products"))
-    return parsed.select(*PAGE_KEY, F.posexplode("products").alias("idx", "card"))
+    return _parsed_ok_pages(raw_pages).select(*PAGE_KEY, F.posexplode("products").alias("idx", "card"))
 
 
 def explode_cards(raw_pages: DataFrame) -> DataFrame:
@@ -258,9 +310,8 @@ def explode_cards(raw_pages: DataFrame) -> DataFrame:
 
 def tracked_cards(raw_pages: DataFrame, tracked_brands: DataFrame) -> DataFrame:
     """``explode_cards`` rows whose brand is tracked, by exact case-sensitive match."""
-    return keep_tracked(explode_cards(raw_pages), tracked_brands).select(
-        *PAGE_KEY, "idx", "name", "brand"
-    )
+    brands = tracked_brand_array(tracked_brands)
+    return explode_cards(raw_pages).where(F.array_contains(brands, F.col("brand")))
 
 
 def card_prices(
@@ -280,7 +331,7 @@ def card_prices(
 
 def listing_position(raw_pages: DataFrame, max_page: int = MAX_PAGE) -> DataFrame:
     """Listing rank of every card of the counted pages, before any brand filter."""
-    return ranked_cards(listing_pages(raw_pages, max_page)).select(
+    return ranked_cards(listing_offsets(counted_pages(raw_pages, None, max_page))).select(
         *PAGE_KEY, F.col("idx").cast("int").alias("idx"), F.col("position").cast("int").alias("position")
     )
 
@@ -292,21 +343,21 @@ def decode_page(raw_pages: DataFrame) -> DataFrame:
     body is not a JSON object or products is JSON null; ``corrupt`` marks the
     null case.
     """
-    pages = distinct_pages(raw_pages.where(F.col("status") == 200))
-    v = parse_body(F.col("body"))
-    typed = F.transform(products_or_empty(v), lambda c: F.try_variant_get(c, "$", CARD.simpleString()))
-    return pages.select(*PAGE_KEY, typed.alias("products")).withColumn("corrupt", F.col("products").isNull())
+    typed = F.transform("products", lambda c: F.try_variant_get(c, "$", CARD.simpleString()))
+    return _parsed_ok_pages(raw_pages).select(*PAGE_KEY, typed.alias("products")).withColumn(
+        "corrupt", F.col("products").isNull()
+    )
 
 
 def nested_get(raw_pages: DataFrame) -> DataFrame:
     """Lookups with defaults: card count, first card's brand, its first basic price."""
-    pages = distinct_pages(raw_pages.where(F.col("status") == 200))
-    v = parse_body(F.col("body"))
-    return pages.select(
+    return _parsed_ok_pages(raw_pages).select(
         *PAGE_KEY,
-        F.size(products_or_empty(v)).cast("int").alias("n_cards"),
-        get_string(v, "$.products[0].brand").alias("first_brand"),
-        get_double(v, "$.products[0].sizes[0].price.basic").alias("first_basic"),
+        F.size("products").cast("int").alias("n_cards"),
+        F.when(F.col("products").isNotNull(), get_string("v", "$.products[0].brand")).alias("first_brand"),
+        F.when(F.col("products").isNotNull(), get_double("v", "$.products[0].sizes[0].price.basic")).alias(
+            "first_basic"
+        ),
     )
 
 
