@@ -9,7 +9,6 @@ stored columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rankscope import schemas
@@ -22,17 +21,26 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def has_day_folders(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder partitioned by ``created_date``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
+        return False
+    return any(st.getPath().getName().startswith(PARTITION_COLUMN + "=") for st in fs.listStatus(hpath))
+
+
 def read_positions(spark: SparkSession, path: str, with_partition: bool = False) -> DataFrame:
     """The stored impressions table with its fixed seven-column schema.
 
-    ``with_partition=True`` adds ``created_date`` (the partition column of a
-    table written by ``append_positions``, else derived from ``created_at``)
-    so date predicates can also prune folders.
+    ``with_partition=True`` also exposes ``created_date`` when the table is
+    partitioned by day, so date predicates prune folders as well as row
+    groups; a flat file has no such column and is filtered on ``created_at``.
     """
-    if with_partition:
+    if with_partition and has_day_folders(spark, path):
         schema = T.StructType(schemas.POSITIONS.fields + [T.StructField(PARTITION_COLUMN, T.DateType(), True)])
-        df = _read(spark, path, schema)
-        return df.withColumn(PARTITION_COLUMN, F.coalesce(F.col(PARTITION_COLUMN), F.to_date("created_at")))
+        return _read(spark, path, schema)
     return _read(spark, path, schemas.POSITIONS).select(*schemas.POSITION_COLUMNS)
 
 
