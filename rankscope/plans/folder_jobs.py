@@ -327,6 +327,14 @@ def product_query_position(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_query_position(_tables(spark, folder).positions())
 
 
+def brand_daily_share(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.brand_daily_share(_tables(spark, folder).positions())
+
+
+def brand_rank_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.brand_rank_bands(_tables(spark, folder).positions())
+
+
 def product_query_pivot(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     phrases = bounded_list(t.search_queries(), "query").first()["query"]
