@@ -30,6 +30,7 @@ def with_ordinal(df: DataFrame, *order: Column, name: str = "ordinal") -> DataFr
     counts = indexed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     by_part = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(by_part), F.lit(0)).alias("_offset"))
+    # One row per partition: bounded by the partition count, not by the data.
     ranked = indexed.join(F.broadcast(offsets), "_part").withColumn(
         name, (F.col("_offset") + local + 1).cast("int")
     )

@@ -31,7 +31,7 @@ from rankscope.functions import (
     round_to_int,
 )
 from rankscope.functions.landed_json import empty_variants
-from rankscope.operators.sizing import bounded_list
+from rankscope.operators.sizing import bounded_list, checked_broadcast
 from rankscope.session import checkpoint_root
 from rankscope.schemas import CARD, LISTING, PAGE_KEY
 
@@ -212,10 +212,13 @@ def rejected_runs_from(pages: DataFrame) -> DataFrame:
 def drop_runs(df: DataFrame, bad_runs: DataFrame) -> DataFrame:
     """Rows of ``df`` whose run is not listed in ``bad_runs``.
 
-    ``bad_runs`` holds one timestamp per malformed run, so it is bounded by
-    the number of runs (hourly) and broadcast.
+    ``bad_runs`` is reduced to one timestamp per malformed run and
+    checkpointed (it is tiny, and this keeps its size check from recomputing
+    the decode); it is broadcast when the check passes, otherwise the anti
+    join shuffles.
     """
-    return df.join(F.broadcast(bad_runs.select("created_at")), "created_at", "left_anti")
+    runs = materialize(bad_runs.select("created_at").distinct())
+    return df.join(checked_broadcast(runs), "created_at", "left_anti")
 
 
 def materialize(df: DataFrame) -> DataFrame:

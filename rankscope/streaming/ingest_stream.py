@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rankscope import schemas
 from rankscope.operators.pages import MAX_PAGE, collect_positions
+from rankscope.operators.sizing import checked_broadcast
 from rankscope.sources.positions_store import run_key
 from rankscope.sources.tables import RUN_COLUMN
 
@@ -121,5 +122,7 @@ def read_incremental(spark: SparkSession, output: str) -> DataFrame:
         .agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
     )
     rows = spark.read.schema(_ROWS).parquet(paths["rows"])
-    # One row per run: bounded by the number of runs, so it is broadcast.
-    return rows.join(F.broadcast(latest), [RUN_COLUMN, BATCH_COLUMN], "left_semi").select(*schemas.POSITION_COLUMNS)
+    # One row per run: broadcast after a size check.
+    return rows.join(checked_broadcast(latest), [RUN_COLUMN, BATCH_COLUMN], "left_semi").select(
+        *schemas.POSITION_COLUMNS
+    )
