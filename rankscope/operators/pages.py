@@ -32,7 +32,7 @@ from rankscope.functions import (
 )
 from rankscope.functions.landed_json import empty_variants
 from rankscope.operators.sizing import bounded_list, checked_broadcast
-from rankscope.session import checkpoint_root
+from rankscope.sources.staging import stage_table
 from rankscope.schemas import CARD, LISTING, PAGE_KEY
 
 MAX_PAGE = 2
@@ -62,15 +62,33 @@ def page_cap(raw_pages: DataFrame, max_page: int = MAX_PAGE) -> DataFrame:
     return distinct_pages(raw_pages.where(F.col("page") <= max_page))
 
 
+# How each card of a page body is first read: every key to its value's text
+# (nested values as raw JSON), so a missing key and a JSON null stay apart.
+_CARDS_AS_MAPS = "struct<products:array<map<string,string>>>"
+# The part of a card's sizes that pricing reads.
+_SIZES = "array<struct<price:struct<basic:double>>>"
+
+
 def _compact_card(card: Column, idx: Column) -> Column:
     return F.struct(
         idx.alias("idx"),
-        get_string(card, "$.name").alias("name"),
-        get_string(card, "$.brand").alias("brand"),
-        has_key(card, "$.name").alias("has_name"),
-        has_key(card, "$.brand").alias("has_brand"),
-        F.size(get_array(card, "$.sizes")).alias("n_sizes"),
-        get_double(card, "$.sizes[0].price.basic").alias("basic"),
+        card["name"].alias("name"),
+        card["brand"].alias("brand"),
+        F.map_contains_key(card, "name").alias("has_name"),
+        F.map_contains_key(card, "brand").alias("has_brand"),
+        card["sizes"].alias("sizes"),
+    )
+
+
+def _priced_card(card: Column) -> Column:
+    sizes = F.from_json(card["sizes"], _SIZES)
+    return F.struct(
+        card["idx"].alias("idx"),
+        card["name"].alias("name"),
+        card["brand"].alias("brand"),
+        card["has_name"].alias("has_name"),
+        F.size(sizes).alias("n_sizes"),
+        F.get(sizes, 0)["price"]["basic"].alias("basic"),
     )
 
 
@@ -86,52 +104,64 @@ def compact_pages(raw_pages: DataFrame, brands: Column | None) -> DataFrame:
     status-200 page), ``page_problem`` (index into ``PROBLEMS`` of the first
     problem on the page, null if none) and ``cards``: the compact cards whose
     brand is in ``brands`` (every card when ``brands`` is None), each with its
-    0-based ``idx`` in the page. The body text is dropped here.
+    0-based ``idx`` in the page, name, brand, size count and first basic
+    price. The body text is dropped here.
+
+    Cards are read as key/value maps, so a missing ``brand`` or ``name`` key
+    is told apart from a JSON null; only kept cards have their sizes parsed.
+    A null ``products`` is told apart from a missing one by the body's
+    top-level keys, looked up only for those rare pages.
     """
     extra = [brands.alias("_brands")] if brands is not None else []
+    ok = F.coalesce(F.col("status") == 200, F.lit(False))
     parsed = raw_pages.select(
         *PAGE_KEY,
         "status",
-        parse_body(F.col("body")).alias("v"),
+        "body",
+        F.when(ok, F.from_json("body", _CARDS_AS_MAPS)["products"]).alias("prods"),
         json_object_text(F.col("body")).alias("obj_text"),
         *extra,
     )
-    v = F.col("v")
-    obj = F.col("obj_text") & v.isNotNull()
-    ok = F.coalesce(F.col("status") == 200, F.lit(False))
-    prods = products_or_empty(v, obj)
+    prods = F.col("prods")
+    keys = F.when(ok & prods.isNull() & F.col("obj_text"), F.json_object_keys("body"))
+    obj = F.col("obj_text") & (prods.isNotNull() | keys.isNotNull())
+    cards = F.when(
+        ok & obj,
+        F.when(prods.isNotNull(), prods).when(~F.array_contains(keys, "products"), F.array().cast("array<map<string,string>>")),
+    )
     decoded = parsed.select(
         *PAGE_KEY,
         "status",
         obj.alias("obj"),
-        F.when(ok, F.transform(prods, _compact_card)).alias("cards"),
+        F.transform(cards, _compact_card).alias("cards"),
         *[F.col("_brands")] if brands is not None else [],
     )
 
-    cards = F.col("cards")
-
     def tracked(c: Column) -> Column:
         return F.array_contains(F.col("_brands"), c["brand"]) if brands is not None else F.lit(True)
 
+    kept = decoded.select(
+        *PAGE_KEY,
+        "status",
+        "obj",
+        F.coalesce(F.size("cards"), F.lit(0)).alias("n_cards"),
+        F.exists("cards", lambda c: ~c["has_brand"]).alias("no_brand"),
+        F.transform(F.filter("cards", tracked), _priced_card).alias("cards"),
+    )
+
     def no_price(c: Column) -> Column:
         return (F.coalesce(c["n_sizes"], F.lit(0)) > 0) & c["basic"].isNull()
 
+    ok = F.coalesce(F.col("status") == 200, F.lit(False))
     page_problem = (
         F.when(F.col("status").isNull(), _problem_rank("transport_error"))
         .when(ok & ~F.col("obj"), _problem_rank("not_json"))
-        .when(ok & cards.isNull(), _problem_rank("null_products"))
-        .when(F.exists(cards, lambda c: ~c["has_brand"]), _problem_rank("missing_brand"))
-        .when(F.exists(cards, lambda c: tracked(c) & ~c["has_name"]), _problem_rank("missing_name"))
-        .when(F.exists(cards, lambda c: tracked(c) & no_price(c)), _problem_rank("missing_price"))
-    )
-    kept = cards if brands is None else F.filter(cards, tracked)
-    return decoded.select(
-        *PAGE_KEY,
-        "status",
-        F.coalesce(F.size(cards), F.lit(0)).alias("n_cards"),
-        page_problem.alias("page_problem"),
-        kept.alias("cards"),
+        .when(ok & F.col("cards").isNull(), _problem_rank("null_products"))
+        .when(F.col("no_brand"), _problem_rank("missing_brand"))
+        .when(F.exists("cards", lambda c: ~c["has_name"]), _problem_rank("missing_name"))
+        .when(F.exists("cards", no_price), _problem_rank("missing_price"))
     )
+    return kept.select(*PAGE_KEY, "status", "n_cards", page_problem.alias("page_problem"), "cards")
 
 
 def spread_for_decode(raw_pages: DataFrame) -> DataFrame:
@@ -217,18 +247,17 @@ def drop_runs(df: DataFrame, bad_runs: DataFrame) -> DataFrame:
     the decode); it is broadcast when the check passes, otherwise the anti
     join shuffles.
     """
-    runs = materialize(bad_runs.select("created_at").distinct())
+    runs = materialize(bad_runs.select("created_at").distinct(), "bad-runs")
     return df.join(checked_broadcast(runs), "created_at", "left_anti")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared checkpoint folder, cutting its lineage.
+def materialize(df: DataFrame, purpose: str = "staged") -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
 
     Used for the compact pages, which both the ranking and the run checks
-    read: the bodies are then scanned and parsed once.
+    read: the bodies are then scanned and parsed once, and the lineage is cut.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return stage_table(df, purpose)
 
 
 def collect_positions(
@@ -255,7 +284,7 @@ def collect_with_rejections(
     missing_price: int = MISSING_PRICE,
 ) -> tuple[DataFrame, DataFrame]:
     """``collect_positions`` plus the rejected runs, from one decode of the bodies."""
-    pages = materialize(counted_pages(raw_pages, tracked_brand_array(tracked_brands), max_page))
+    pages = materialize(counted_pages(raw_pages, tracked_brand_array(tracked_brands), max_page), "compact-pages")
     rejected = rejected_runs_from(pages)
     stored = drop_runs(ranked_cards(listing_offsets(pages)), rejected).select(
         "name",
