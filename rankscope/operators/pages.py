@@ -69,22 +69,27 @@ _CARDS_AS_MAPS = "struct<products:array<map<string,string>>>"
 _SIZES = "array<struct<price:struct<basic:double>>>"
 
 
+def _last_value(entries: Column, key: str) -> Column:
+    """The value of the last entry named ``key``: a repeated key keeps its last value."""
+    return F.try_element_at(F.filter(entries, lambda e: e["key"] == key), F.lit(-1))["value"]
+
+
 def _compact_card(card: Column, idx: Column) -> Column:
     return F.struct(
         idx.alias("idx"),
-        card["name"].alias("name"),
-        card["brand"].alias("brand"),
+        _last_value(F.map_entries(card), "brand").alias("brand"),
         F.map_contains_key(card, "name").alias("has_name"),
         F.map_contains_key(card, "brand").alias("has_brand"),
-        card["sizes"].alias("sizes"),
+        card.alias("fields"),
     )
 
 
 def _priced_card(card: Column) -> Column:
-    sizes = F.from_json(card["sizes"], _SIZES)
+    entries = F.map_entries(card["fields"])
+    sizes = F.from_json(_last_value(entries, "sizes"), _SIZES)
     return F.struct(
         card["idx"].alias("idx"),
-        card["name"].alias("name"),
+        _last_value(entries, "name").alias("name"),
         card["brand"].alias("brand"),
         card["has_name"].alias("has_name"),
         F.size(sizes).alias("n_sizes"),

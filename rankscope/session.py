@@ -21,8 +21,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.filterPushdown": "true",
-    # A JSON object with a repeated key keeps its last value, as JSON readers do.
-    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 
