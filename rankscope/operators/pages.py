@@ -10,9 +10,11 @@ Layout of the work, chosen for large landing tables:
   is at most ``max_page`` pages, so no key can be hot. Copies of a landed page
   are dropped there and each counted page gets its card offset from a window
   over the listing's pages (two or three rows), not over cards.
-* Malformed runs are found with a small aggregate (one row per problem page,
-  then one per run) and removed with a broadcast anti join. That table has
-  at most one row per run and a single timestamp column.
+* Every problem that spoils a run is found on its page, map-side, with the
+  tracked brands at hand as a scalar array. Malformed runs then come from a
+  small aggregate (one row per problem page, then one per run) and are
+  removed with an anti join, broadcast after a size check: that table has at
+  most one row per run and a single timestamp column.
 """
 
 from __future__ import annotations
@@ -24,13 +26,11 @@ from rankscope.functions import (
     get_array,
     get_double,
     get_string,
-    has_key,
     json_object_text,
     parse_body,
     products_or_empty,
     round_to_int,
 )
-from rankscope.functions.landed_json import empty_variants
 from rankscope.operators.sizing import bounded_list, checked_broadcast
 from rankscope.sources.staging import stage_table
 from rankscope.schemas import CARD, LISTING, PAGE_KEY
@@ -117,7 +117,7 @@ def compact_pages(raw_pages: DataFrame, brands: Column | None) -> DataFrame:
     A null ``products`` is told apart from a missing one by the body's
     top-level keys, looked up only for those rare pages.
     """
-    extra = [brands.alias("_brands")] if brands is not None else []
+    brand_cols = [brands.alias("_brands")] if brands is not None else []
     ok = F.coalesce(F.col("status") == 200, F.lit(False))
     parsed = raw_pages.select(
         *PAGE_KEY,
@@ -125,21 +125,19 @@ def compact_pages(raw_pages: DataFrame, brands: Column | None) -> DataFrame:
         "body",
         F.when(ok, F.from_json("body", _CARDS_AS_MAPS)["products"]).alias("prods"),
         json_object_text(F.col("body")).alias("obj_text"),
-        *extra,
+        *brand_cols,
     )
     prods = F.col("prods")
     keys = F.when(ok & prods.isNull() & F.col("obj_text"), F.json_object_keys("body"))
     obj = F.col("obj_text") & (prods.isNotNull() | keys.isNotNull())
-    cards = F.when(
-        ok & obj,
-        F.when(prods.isNotNull(), prods).when(~F.array_contains(keys, "products"), F.array().cast("array<map<string,string>>")),
-    )
+    no_products_key = F.array().cast("array<map<string,string>>")
+    cards = F.when(ok & obj, F.when(prods.isNotNull(), prods).when(~F.array_contains(keys, "products"), no_products_key))
     decoded = parsed.select(
         *PAGE_KEY,
         "status",
         obj.alias("obj"),
         F.transform(cards, _compact_card).alias("cards"),
-        *[F.col("_brands")] if brands is not None else [],
+        *(["_brands"] if brands is not None else []),
     )
 
     def tracked(c: Column) -> Column:
@@ -157,7 +155,6 @@ def compact_pages(raw_pages: DataFrame, brands: Column | None) -> DataFrame:
     def no_price(c: Column) -> Column:
         return (F.coalesce(c["n_sizes"], F.lit(0)) > 0) & c["basic"].isNull()
 
-    ok = F.coalesce(F.col("status") == 200, F.lit(False))
     page_problem = (
         F.when(F.col("status").isNull(), _problem_rank("transport_error"))
         .when(ok & ~F.col("obj"), _problem_rank("not_json"))
@@ -247,10 +244,9 @@ def rejected_runs_from(pages: DataFrame) -> DataFrame:
 def drop_runs(df: DataFrame, bad_runs: DataFrame) -> DataFrame:
     """Rows of ``df`` whose run is not listed in ``bad_runs``.
 
-    ``bad_runs`` is reduced to one timestamp per malformed run and
-    checkpointed (it is tiny, and this keeps its size check from recomputing
-    the decode); it is broadcast when the check passes, otherwise the anti
-    join shuffles.
+    ``bad_runs`` is reduced to one timestamp per malformed run and staged
+    (it is tiny, and this keeps its size check from recomputing the decode);
+    it is broadcast when the check passes, otherwise the anti join shuffles.
     """
     runs = materialize(bad_runs.select("created_at").distinct(), "bad-runs")
     return df.join(checked_broadcast(runs), "created_at", "left_anti")
