@@ -335,6 +335,10 @@ def brand_rank_bands(spark: SparkSession, folder: str) -> DataFrame:
     return reports.brand_rank_bands(_tables(spark, folder).positions())
 
 
+def listing_churn(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.listing_churn(_tables(spark, folder).positions())
+
+
 def product_query_pivot(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     phrases = bounded_list(t.search_queries(), "query").first()["query"]
