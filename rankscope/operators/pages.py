@@ -6,10 +6,11 @@ Layout of the work, chosen for large landing tables:
   key, the status, a page-level problem code and an array of compact cards
   (index, name, brand, key-presence flags, size count, first basic price).
   The body text never enters a shuffle.
-* One shuffle clusters compact pages by listing (run, city, phrase). A listing
-  is at most ``max_page`` pages, so no key can be hot. Copies of a landed page
-  are dropped there and each counted page gets its card offset from a window
-  over the listing's pages (two or three rows), not over cards.
+* Copies of a landed page are dropped by an aggregate with map-side partial
+  aggregation, then compact pages are clustered by listing (run, city,
+  phrase). A listing is at most ``max_page`` pages, so no key can be hot, and
+  each counted page gets its card offset from a window over the listing's
+  pages (two or three rows), not over cards.
 * Every problem that spoils a run is found on its page, map-side, with the
   tracked brands at hand as a scalar array. Malformed runs then come from a
   small aggregate (one row per problem page, then one per run) and are
@@ -192,7 +193,12 @@ def listing_offsets(pages: DataFrame) -> DataFrame:
     listing; a failed or empty page adds nothing. A listing is at most
     ``max_page`` pages, so the window runs over two or three rows.
     """
-    unique = pages.repartition(*LISTING).dropDuplicates(PAGE_KEY)
+    # Copies of a landed page are identical; the aggregate drops them on each
+    # map task first, so even a page landed very many times sends one row per
+    # task into the shuffle.
+    unique = pages.groupBy(*PAGE_KEY).agg(
+        *[F.first(c).alias(c) for c in pages.columns if c not in PAGE_KEY]
+    )
     earlier = Window.partitionBy(*LISTING).orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
     counted = F.when(F.col("status") == 200, F.col("n_cards")).otherwise(F.lit(0))
     return unique.withColumn("offset", F.coalesce(F.sum(counted).over(earlier), F.lit(0)).cast("int"))
