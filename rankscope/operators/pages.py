@@ -20,6 +20,8 @@ Layout of the work, chosen for large landing tables:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -321,30 +323,48 @@ def valid_runs(raw_pages: DataFrame, tracked_brands: DataFrame, max_page: int =
 
 
 def _parsed_ok_pages(raw_pages: DataFrame) -> DataFrame:
-    """Distinct status-200 pages with the body parsed once (``v``) and its ``products``."""
-    pages = distinct_pages(raw_pages.where(F.col("status") == 200))
+    """Status-200 pages with the body parsed once (``v``) and its ``products`` (no shuffle)."""
+    pages = raw_pages.where(F.col("status") == 200)
     parsed = pages.select(
         *PAGE_KEY, parse_body(F.col("body")).alias("v"), json_object_text(F.col("body")).alias("obj_text")
     )
     return parsed.select(*PAGE_KEY, "v", products_or_empty("v", "obj_text").alias("products"))
 
 
-def card_rows(raw_pages: DataFrame) -> DataFrame:
-    """One row per card of every distinct status-200 page with a products array.
+def distinct_by_page(df: DataFrame) -> DataFrame:
+    """One row per page key of already decoded pages.
 
-    Every page number and every run counts, malformed runs included.
+    Copies of a landed page decode to identical rows, so the aggregate keeps
+    the first; its map-side partial aggregation drops copies before the
+    shuffle, which carries decoded values rather than bodies.
     """
-    return _parsed_ok_pages(raw_pages).select(*PAGE_KEY, F.posexplode("products").alias("idx", "card"))
+    return df.groupBy(*PAGE_KEY).agg(*[F.first(c).alias(c) for c in df.columns if c not in PAGE_KEY])
+
+
+def _page_cards(raw_pages: DataFrame, card: Callable[[Column], Column]) -> DataFrame:
+    """Distinct status-200 pages with ``cards``: ``card`` applied to every product, in order."""
+    decoded = _parsed_ok_pages(raw_pages).select(*PAGE_KEY, F.transform("products", card).alias("cards"))
+    return distinct_by_page(decoded)
+
+
+def _exploded(pages: DataFrame) -> DataFrame:
+    return pages.select(*PAGE_KEY, F.posexplode("cards").alias("idx", "card")).select(
+        *PAGE_KEY, F.col("idx").cast("int").alias("idx"), "card.*"
+    )
 
 
 def explode_cards(raw_pages: DataFrame) -> DataFrame:
-    """Cards in array order with 0-based ``idx``, ``name`` and ``brand``."""
-    return card_rows(raw_pages).select(
-        *PAGE_KEY,
-        F.col("idx").cast("int").alias("idx"),
-        get_string("card", "$.name").alias("name"),
-        get_string("card", "$.brand").alias("brand"),
+    """One row per card of every distinct status-200 page with a products array.
+
+    ``idx`` is the 0-based place in the array; ``name`` and ``brand`` are the
+    JSON strings. Every page number and every run counts, malformed runs
+    included.
+    """
+    pages = _page_cards(
+        raw_pages,
+        lambda c: F.struct(get_string(c, "$.name").alias("name"), get_string(c, "$.brand").alias("brand")),
     )
+    return _exploded(pages)
 
 
 def tracked_cards(raw_pages: DataFrame, tracked_brands: DataFrame) -> DataFrame:
@@ -360,12 +380,13 @@ def card_prices(
 
     Null when the first size has no basic price.
     """
-    cards = card_rows(raw_pages)
-    n_sizes = F.size(get_array("card", "$.sizes"))
-    basic = get_double("card", "$.sizes[0].price.basic")
-    return cards.select(
-        *PAGE_KEY, F.col("idx").cast("int").alias("idx"), first_size_price(n_sizes, basic, divisor, missing).alias("price")
-    )
+
+    def price(c: Column) -> Column:
+        n_sizes = F.size(get_array(c, "$.sizes"))
+        basic = get_double(c, "$.sizes[0].price.basic")
+        return F.struct(first_size_price(n_sizes, basic, divisor, missing).alias("price"))
+
+    return _exploded(_page_cards(raw_pages, price))
 
 
 def listing_position(raw_pages: DataFrame, max_page: int = MAX_PAGE) -> DataFrame:
@@ -383,14 +404,13 @@ def decode_page(raw_pages: DataFrame) -> DataFrame:
     null case.
     """
     typed = F.transform("products", lambda c: F.try_variant_get(c, "$", CARD.simpleString()))
-    return _parsed_ok_pages(raw_pages).select(*PAGE_KEY, typed.alias("products")).withColumn(
-        "corrupt", F.col("products").isNull()
-    )
+    decoded = _parsed_ok_pages(raw_pages).select(*PAGE_KEY, typed.alias("products"))
+    return distinct_by_page(decoded).withColumn("corrupt", F.col("products").isNull())
 
 
 def nested_get(raw_pages: DataFrame) -> DataFrame:
     """Lookups with defaults: card count, first card's brand, its first basic price."""
-    return _parsed_ok_pages(raw_pages).select(
+    decoded = _parsed_ok_pages(raw_pages).select(
         *PAGE_KEY,
         F.size("products").cast("int").alias("n_cards"),
         F.when(F.col("products").isNotNull(), get_string("v", "$.products[0].brand")).alias("first_brand"),
@@ -398,6 +418,7 @@ def nested_get(raw_pages: DataFrame) -> DataFrame:
             "first_basic"
         ),
     )
+    return distinct_by_page(decoded)
 
 
 # ---- Reference SQL (DuckDB) stating what each page operator returns --------------------------
