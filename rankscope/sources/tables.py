@@ -18,7 +18,9 @@ RUN_COLUMN = "run_id"
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    # Partition folders (such as a landing table's day folders) would add
+    # columns to an explicit schema; keep exactly the schema's columns.
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def has_day_folders(spark: SparkSession, path: str) -> bool:
