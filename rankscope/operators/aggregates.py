@@ -120,20 +120,6 @@ def mean_of_running_avg(positions: DataFrame) -> DataFrame:
     )
 
 
-def per_hour_cells(positions: DataFrame) -> DataFrame:
-    """Per (hour, city, query): rows, price sum and non-null price count.
-
-    The shared pre-aggregate of the hourly reports: the hourly figures and the
-    whole-table distinct counts both come from it, so the table is scanned
-    once and shuffled as one small partial aggregate.
-    """
-    return positions.groupBy(hour_bucket("created_at").alias("hour"), "city", "query").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("price").alias("price_sum"),
-        F.count("price").alias("price_count"),
-    )
-
-
 # ---- Reference SQL (DuckDB) stating what each aggregate returns ------------------------------
 
 COUNT_ROWS_SQL = "SELECT count(*) AS rows FROM positions"
