@@ -176,8 +176,13 @@ def spread_for_decode(raw_pages: DataFrame) -> DataFrame:
     scans in parallel and is left as it is; a single large file written as
     one row group would otherwise be parsed by one task.
     """
-    target = raw_pages.sparkSession.sparkContext.defaultParallelism
-    if raw_pages.rdd.getNumPartitions() < target:
+    try:
+        target = raw_pages.sparkSession.sparkContext.defaultParallelism
+        splits = raw_pages.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return raw_pages
+    if splits < target:
         return raw_pages.repartition(target)
     return raw_pages
 
