@@ -423,3 +423,6 @@ def _combined_sql() -> str:
 
 
 COMBINE_BATCHES_SQL = _combined_sql()
+
+# The stored table exists, so creating it is a no-op that reports so.
+ENSURE_TABLE_SQL = "SELECT true AS existed"
