@@ -9,6 +9,8 @@ with the dashboard's default parameters.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,11 @@ from rankscope.session import configure, work_dir
 from rankscope.sources import geo, positions_store, requests
 from rankscope.sources.tables import TableFolder
 
-# Dashboard defaults.
+# Dashboard defaults: the brand of the brand cards, the cities of the city
+# filter preview, and the days the date filter keeps by default (the latest
+# stored day and the two before it).
 BRAND = "Kalvaro"
+DEFAULT_DAYS = 3
 CITIES = ["Северогорск", "Port Aldery"]
 # The search endpoint and the fixed context fragment of the URL previews.
 SEARCH = requests.SearchEndpoint(base="https://search.example.invalid/catalog")
@@ -172,13 +177,12 @@ def run_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def date_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows of the latest stored day and the two days before it."""
     positions = _tables(spark, folder).positions()
     last = filters.latest_day(positions)
     if last is None:
         return positions
-    import datetime as _dt
-
-    return filters.date_filter(positions, last - _dt.timedelta(days=2), last)
+    return filters.date_filter(positions, last - dt.timedelta(days=DEFAULT_DAYS - 1), last)
 
 
 def city_filter(spark: SparkSession, folder: str) -> DataFrame:
