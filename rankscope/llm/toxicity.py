@@ -14,6 +14,7 @@ follows from the sum of these and their maximum.
 
 from __future__ import annotations
 
+import heapq
 import re
 import zlib
 from collections import Counter
@@ -73,7 +74,7 @@ def token_levels(text: str, levels: dict[str, int]) -> list[int]:
 def word_evidence(labelled: DataFrame) -> DataFrame:
     """(word, log_odds), the latter a cautious estimate, of the words that stand in several toxic texts of ``labelled`` (``text``, ``toxic``).
 
-    Toxic texts whose smallest word fingerprint is equal, as near copies'
+    Toxic texts whose two smallest word fingerprints are equal, as near copies'
     mostly are, count as one, so that a much copied document does not make all
     its words suspicious. Counts are gathered per batch before the shuffle.
     """
@@ -84,10 +85,19 @@ def word_evidence(labelled: DataFrame) -> DataFrame:
             for text, toxic in zip(batch.text, batch.toxic):
                 words = set(WORD.findall(text.lower()))
                 words |= {stem_of(w) for w in words}
-                origin = min((zlib.crc32(w.encode("utf-8", "surrogatepass")) for w in words), default=0) if toxic else -1
+                if not toxic:
+                    found.update((w, -1) for w in words)
+                    found["", -1] += 1
+                    continue
+                # A word's own hash has no part in it, so that a word in many texts doesn't make them look like copies.
+                least = heapq.nsmallest(3, ((zlib.crc32(w.encode("utf-8", "surrogatepass")), w) for w in words))
+                origin = sum(h for h, _ in least[:2])
                 found.update((w, origin) for w in words)
+                for _, word in least[:2]:
+                    found[word, origin] -= 1
+                    found[word, sum(h for h, w in least if w != word)] += 1
                 found["", origin] += 1
-            yield pd.DataFrame([(w, o, n) for (w, o), n in found.items()], columns=["word", "origin", "texts"])
+            yield pd.DataFrame([(w, o, n) for (w, o), n in found.items() if n], columns=["word", "origin", "texts"])
 
     toxic = F.col("origin") >= 0
     counts = (
