@@ -15,8 +15,14 @@ from rankscope.functions._cols import ColumnOrName, col
 
 
 def parse_body(body: ColumnOrName) -> Column:
-    """The body as a VARIANT; null when it is not valid JSON."""
-    return F.try_parse_json(col(body))
+    """The body as a VARIANT; null when it is not exactly one valid JSON value.
+
+    The parser stops at the end of the first value. Read as the only element of
+    an array, a value with other text after it is told apart.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), col(body), F.lit("]")))
+    only = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(only, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def is_json_object(v: ColumnOrName) -> Column:

@@ -34,7 +34,7 @@ from rankscope.functions import (
     products_or_empty,
     round_to_int,
 )
-from rankscope.operators.sizing import bounded_list, checked_broadcast
+from rankscope.operators.sizing import value_list
 from rankscope.sources.staging import stage_table
 from rankscope.schemas import CARD, LISTING, PAGE_KEY
 
@@ -67,9 +67,11 @@ def page_cap(raw_pages: DataFrame, max_page: int = MAX_PAGE) -> DataFrame:
 
 # How each card of a page body is first read: every key to its value's text
 # (nested values as raw JSON), so a missing key and a JSON null stay apart.
-_CARDS_AS_MAPS = "struct<products:array<map<string,string>>>"
-# The part of a card's sizes that pricing reads.
-_SIZES = "array<struct<price:struct<basic:double>>>"
+# The body is read as the only element of an array: text after it, or a second value, then shows.
+_CARDS_AS_MAPS = "array<struct<products:array<map<string,string>>>>"
+_STRICT = {"allowSingleQuotes": "false"}
+# The part of a card's first size that pricing reads.
+_SIZE = "struct<price:struct<basic:double>>"
 
 
 def _last_value(entries: Column, key: str) -> Column:
@@ -81,28 +83,29 @@ def _compact_card(card: Column, idx: Column) -> Column:
     return F.struct(
         idx.alias("idx"),
         _last_value(F.map_entries(card), "brand").alias("brand"),
-        F.map_contains_key(card, "name").alias("has_name"),
-        F.map_contains_key(card, "brand").alias("has_brand"),
+        F.coalesce(F.map_contains_key(card, "name"), F.lit(False)).alias("has_name"),
+        F.coalesce(F.map_contains_key(card, "brand"), F.lit(False)).alias("has_brand"),
         card.alias("fields"),
     )
 
 
 def _priced_card(card: Column) -> Column:
     entries = F.map_entries(card["fields"])
-    sizes = F.from_json(_last_value(entries, "sizes"), _SIZES)
+    # Elements stay text, so that an odd one neither hides the others nor changes their number.
+    sizes = F.from_json(_last_value(entries, "sizes"), "array<string>")
     return F.struct(
         card["idx"].alias("idx"),
         _last_value(entries, "name").alias("name"),
         card["brand"].alias("brand"),
         card["has_name"].alias("has_name"),
         F.size(sizes).alias("n_sizes"),
-        F.get(sizes, 0)["price"]["basic"].alias("basic"),
+        F.from_json(F.get(sizes, 0), _SIZE)["price"]["basic"].alias("basic"),
     )
 
 
 def tracked_brand_array(tracked_brands: DataFrame) -> Column:
     """The distinct tracked brands as one sorted array (a size-checked scalar subquery)."""
-    return bounded_list(tracked_brands, "brand").scalar()
+    return value_list(tracked_brands, "brand").scalar()
 
 
 def compact_pages(raw_pages: DataFrame, brands: Column | None) -> DataFrame:
@@ -126,10 +129,12 @@ def compact_pages(raw_pages: DataFrame, brands: Column | None) -> DataFrame:
         *PAGE_KEY,
         "status",
         "body",
-        F.when(ok, F.from_json("body", _CARDS_AS_MAPS)["products"]).alias("prods"),
+        F.when(ok, F.from_json(F.concat(F.lit("["), "body", F.lit("]")), _CARDS_AS_MAPS, _STRICT)).alias("values"),
         json_object_text(F.col("body")).alias("obj_text"),
         *brand_cols,
     )
+    single = F.coalesce(F.size("values") == 1, F.lit(False)) & F.col("obj_text")
+    parsed = parsed.withColumns({"prods": F.get("values", 0)["products"], "obj_text": single})
     prods = F.col("prods")
     keys = F.when(ok & prods.isNull() & F.col("obj_text"), F.json_object_keys("body"))
     obj = F.col("obj_text") & (prods.isNotNull() | keys.isNotNull())
@@ -262,7 +267,7 @@ def drop_runs(df: DataFrame, bad_runs: DataFrame) -> DataFrame:
     it is broadcast when the check passes, otherwise the anti join shuffles.
     """
     runs = materialize(bad_runs.select("created_at").distinct(), "bad-runs")
-    return df.join(checked_broadcast(runs), "created_at", "left_anti")
+    return df.join(runs, "created_at", "left_anti")
 
 
 def materialize(df: DataFrame, purpose: str = "staged") -> DataFrame:

@@ -1,40 +1,15 @@
-"""Size checks for the small sides of joins and for configured lists.
-
-A side is broadcast only after its row count has been checked against a
-bound; beyond the bound the join is left to Spark's shuffle strategies (and
-adaptive execution). Configured lists (tracked cities, brands, phrases) are
-short by nature, but a misconfigured list must not silently turn into a
-broadcast of millions of rows.
-"""
+"""Configured lists as one array."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default bound for broadcasting a checked dimension table.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The count runs one small job over the dimension table.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
-def bounded_list(df: DataFrame, column: str, max_items: int = 100_000) -> DataFrame:
+def value_list(df: DataFrame, column: str) -> DataFrame:
     """One-row DataFrame holding the sorted distinct non-null values of ``column``.
 
-    Used to expand configured lists (cities, phrases) per row with ``explode``
-    instead of a cartesian join. Raises when the list is longer than
-    ``max_items``: such a list is data, not configuration, and must be joined.
+    Used to expand configured lists (cities, brands, phrases) per row instead
+    of a cartesian join. The lists are what people configure by hand.
     """
-    values = df.select(column).where(F.col(column).isNotNull()).distinct()
-    n = values.limit(max_items + 1).count()
-    if n > max_items:
-        raise ValueError(f"{column}: {n} distinct values exceed the configured-list bound {max_items}")
-    return values.agg(F.array_sort(F.collect_list(column)).alias(column))
+    return df.where(F.col(column).isNotNull()).agg(F.array_sort(F.collect_set(column)).alias(column))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rankscope import functions as fn
 from rankscope.operators import aggregates, filters, pages
 from rankscope.operators.ordering import with_ordinal
-from rankscope.operators.sizing import bounded_list
+from rankscope.operators.sizing import value_list
 from rankscope.plans import ingest, reports
 from rankscope.session import configure, work_dir
 from rankscope.sources import geo, positions_store, requests
@@ -343,9 +343,13 @@ def listing_churn(spark: SparkSession, folder: str) -> DataFrame:
     return reports.listing_churn(_tables(spark, folder).positions())
 
 
+def report_clock(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.report_clock(_tables(spark, folder).dashboard_views())
+
+
 def product_query_pivot(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    phrases = bounded_list(t.search_queries(), "query").first()["query"]
+    phrases = value_list(t.search_queries(), "query").first()["query"]
     return reports.product_query_pivot(t.positions(), phrases)
 
 
@@ -368,13 +372,6 @@ SELECT CAST(created_at AS DATE) AS day, CAST(round(avg(position)) AS INTEGER) AS
 FROM positions GROUP BY 1
 """
 
-RATIO_SQL = """
-WITH dims AS (SELECT count(DISTINCT city) AS c, count(DISTINCT query) AS q FROM positions)
-SELECT brand, CASE WHEN min(dims.c) * min(dims.q) = 0 THEN NULL
-                   ELSE count(*)::DOUBLE / (min(dims.c) * min(dims.q) * 200) END AS ratio
-FROM positions, dims GROUP BY brand
-"""
-
 HOUR_BUCKET_SQL = """
 SELECT DISTINCT created_at, date_trunc('hour', created_at) AS hour FROM positions WHERE created_at IS NOT NULL
 """

@@ -108,3 +108,13 @@ REJECTED_RUNS = T.StructType(
 # Key of one listing: the ordered result of one (run, city, phrase).
 LISTING = ["created_at", "city", "query"]
 PAGE_KEY = LISTING + ["page"]
+
+# Openings of the dashboard, with the filters chosen there; ``opened_at`` is in UTC.
+DASHBOARD_VIEWS = T.StructType(
+    [
+        T.StructField("opened_at", T.TimestampNTZType(), True),
+        T.StructField("from_day", T.DateType(), True),
+        T.StructField("to_day", T.DateType(), True),
+        T.StructField("cities", T.ArrayType(T.StringType()), True),
+    ]
+)

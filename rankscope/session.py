@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.filterPushdown": "true",
+    # A repeated JSON key keeps its last value instead of spoiling the whole page.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -9,12 +9,15 @@ stored columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rankscope import schemas
 
 PARTITION_COLUMN = "created_date"
 RUN_COLUMN = "run_id"
+# Prefix of the run partitions that the ingest owns and may replace.
+COLLECTED = "collected-"
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -40,9 +43,12 @@ def read_positions(spark: SparkSession, path: str, with_partition: bool = False)
     partitioned by day, so date predicates prune folders as well as row
     groups; a flat file has no such column and is filtered on ``created_at``.
     """
-    if with_partition and has_day_folders(spark, path):
-        schema = T.StructType(schemas.POSITIONS.fields + [T.StructField(PARTITION_COLUMN, T.DateType(), True)])
-        return _read(spark, path, schema)
+    if has_day_folders(spark, path):
+        folders = [T.StructField(PARTITION_COLUMN, T.DateType(), True), T.StructField(RUN_COLUMN, T.StringType(), True)]
+        stored = _read(spark, path, T.StructType(schemas.POSITIONS.fields + folders))
+        # A collected run without a stamp is the placeholder of a run that lost its rows.
+        stored = stored.where(~F.coalesce(F.col(RUN_COLUMN).startswith(COLLECTED), F.lit(False)) | F.col("created_at").isNotNull())
+        return stored.drop(RUN_COLUMN) if with_partition else stored.select(*schemas.POSITION_COLUMNS)
     return _read(spark, path, schemas.POSITIONS).select(*schemas.POSITION_COLUMNS)
 
 
@@ -98,5 +104,8 @@ class TableFolder:
     def search_queries(self) -> DataFrame:
         return read_search_queries(self.spark, self.path("search_queries"))
 
+    def dashboard_views(self) -> DataFrame:
+        return _read(self.spark, self.path("dashboard_views"), schemas.DASHBOARD_VIEWS)
+
     def tracked_brands(self) -> DataFrame:
         return read_tracked_brands(self.spark, self.path("tracked_brands"))

@@ -26,7 +26,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rankscope import schemas
 from rankscope.operators.pages import MAX_PAGE, collect_positions
-from rankscope.operators.sizing import checked_broadcast
 from rankscope.sources.positions_store import run_key
 from rankscope.sources.tables import RUN_COLUMN
 
@@ -123,6 +122,6 @@ def read_incremental(spark: SparkSession, output: str) -> DataFrame:
     )
     rows = spark.read.schema(_ROWS).parquet(paths["rows"])
     # One row per run: broadcast after a size check.
-    return rows.join(checked_broadcast(latest), [RUN_COLUMN, BATCH_COLUMN], "left_semi").select(
+    return rows.join(latest, [RUN_COLUMN, BATCH_COLUMN], "left_semi").select(
         *schemas.POSITION_COLUMNS
     )

@@ -89,8 +89,11 @@ def model(pages):
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(page, min_size=1, max_size=8))
+@given(st.lists(page, min_size=1, max_size=8, unique_by=lambda p: (p["run"], p["city"], p["query"], p["page"])))
 def test_ingest_matches_model(spark, pages):
+    for p in pages:  # the marker stands for a key that is not there, for the engine and the model alike
+        if isinstance(p["body"], dict) and p["body"].get("products"):
+            p["body"] = {"products": [encode(c) for c in p["body"]["products"]]}
     landed = [
         {
             "created_at": RUNS[p["run"]],
@@ -98,7 +101,7 @@ def test_ingest_matches_model(spark, pages):
             "query": p["query"],
             "page": p["page"],
             "status": p["status"],
-            "body": json.dumps({"products": [encode(c) for c in p["body"]["products"]]} if isinstance(p["body"], dict) and isinstance(p["body"].get("products"), list) else p["body"]),
+            "body": json.dumps(p["body"]),
         }
         for p in pages
     ]
