@@ -32,8 +32,8 @@ BLOCK_ROWS = 4_096
 def neighbour_graph(points: np.ndarray, count: int) -> np.ndarray:
     """Row numbers of each point's ``count`` nearest other points."""
     found = []
-    for at in range(0, len(points), 1_000):
-        away = nearest(points[at : at + 1_000], points)
+    for at in range(0, len(points), 200):
+        away = nearest(points[at : at + 200], points)
         away[np.arange(len(away)), np.arange(at, at + len(away))] = np.inf
         found.append(np.argpartition(away, count - 1, axis=1)[:, :count])
     return np.concatenate(found)
