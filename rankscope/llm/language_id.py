@@ -162,7 +162,8 @@ def language_samples(labelled: DataFrame, characters: int = CHARACTERS, seed: in
     offset = 1 + F.pmod(F.xxhash64(F.lit(seed + 1), "text"), F.greatest(F.length("text") - SNIPPET, F.lit(1)))
     totals = usable.groupBy("lang").agg(F.count("*").alias("rows"))
     few = (
-        usable.join(totals, "lang")
+        # One row per language: as few as the automata that each task holds in memory.
+        usable.join(F.broadcast(totals), "lang")
         .select("lang", draw.alias("draw"), F.substring("text", offset.cast("int"), F.lit(SNIPPET)).alias("snippet"), "rows")
         .where(F.col("draw") * F.col("rows") <= 4 * wanted)
         .groupBy("lang", "draw")
