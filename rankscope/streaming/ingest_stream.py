@@ -70,22 +70,14 @@ class RunRecompute:
         )
         _overwrite_batch(staged, self.paths["staging"], RUN_COLUMN, BATCH_COLUMN)
 
-        # The runs of one micro-batch: a handful of hourly stamps.
-        touched = [r[RUN_COLUMN] for r in staged.select(RUN_COLUMN).distinct().collect()]
-        if not touched:
-            return
-        landed = (
-            spark.read.schema(_STAGED)
-            .parquet(self.paths["staging"])
-            .where(F.col(RUN_COLUMN).isin(touched))
-            .select(*schemas.RAW_PAGE_COLUMNS)
-        )
+        pages = spark.read.schema(_STAGED).parquet(self.paths["staging"])
+        touched = pages.where(F.col(BATCH_COLUMN) == batch_id).select(RUN_COLUMN, BATCH_COLUMN).distinct()
+        landed = pages.join(touched, RUN_COLUMN, "left_semi").select(*schemas.RAW_PAGE_COLUMNS)
         rows = collect_positions(landed, self.tracked_brands, self.max_page).withColumns(
             {RUN_COLUMN: run_key(F.col("created_at")), BATCH_COLUMN: F.lit(batch_id).cast("long")}
         )
         _overwrite_batch(rows, self.paths["rows"], BATCH_COLUMN)
-        covered = spark.createDataFrame([(r, batch_id) for r in touched], _RUNS)
-        _overwrite_batch(covered, self.paths["runs"], BATCH_COLUMN)
+        _overwrite_batch(touched, self.paths["runs"], BATCH_COLUMN)
 
 
 def start_incremental_ingest(
