@@ -52,6 +52,16 @@ def safe_chunks(text: str, size: int = LONG_TEXT) -> Iterator[str]:
     yield text[start:]
 
 
+def pack(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return np.array(ids, "<u4").tobytes()
+
+
+def unpack(packed: bytes) -> list[int]:
+    """The ids that ``pack`` packed."""
+    return np.frombuffer(packed, "<u4").tolist()
+
+
 def encode_text(encoding: tiktoken.Encoding, pattern: regex.Pattern, text: str) -> list[int]:
     """Token ids of one whole text, special tokens treated as ordinary text."""
     if len(text) <= LONG_TEXT:
@@ -82,7 +92,7 @@ class BytePairCodec:
         def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             encoding, matcher = load_encoding(ranks.value, pattern), regex.compile(pattern)
             for texts in batches:
-                yield pd.Series([np.array(encode_text(encoding, matcher, t or ""), "<u4").tobytes() for t in texts], dtype=object)
+                yield pd.Series([pack(encode_text(encoding, matcher, t or "")) for t in texts], dtype=object)
 
         return packed(text)
 
@@ -94,10 +104,24 @@ class BytePairCodec:
         def raw(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             encoding = load_encoding(ranks.value, pattern)
             for packed in batches:
-                yield pd.Series([None if p is None else encoding.decode_bytes(np.frombuffer(p, "<u4").tolist()) for p in packed], dtype=object)
+                yield pd.Series([None if p is None else encoding.decode_bytes(unpack(p)) for p in packed], dtype=object)
 
         return raw(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """``token_ids`` as from ``encode`` and ``decoded`` as from ``decode``, both from one Python worker per task."""
+        ranks, pattern = self.ranks, self.pattern
+
+        @F.pandas_udf("token_ids binary, decoded binary")
+        def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            encoding, matcher = load_encoding(ranks.value, pattern), regex.compile(pattern)
+            for texts in batches:
+                packed = [pack(encode_text(encoding, matcher, t or "")) for t in texts]
+                decoded = [encoding.decode_bytes(unpack(p)) for p in packed]
+                yield pd.DataFrame({"token_ids": packed, "decoded": decoded}, dtype=object)
+
+        return both(text)
+
 
 def encode_documents(docs: DataFrame, rank_file: str, text_column: str = "text") -> DataFrame:
     """``docs`` with ``token_ids`` (packed), ``n_tokens`` and ``decoded`` (the bytes the ids stand for).
@@ -105,11 +129,11 @@ def encode_documents(docs: DataFrame, rank_file: str, text_column: str = "text")
     Null and empty texts get no tokens. Every row stays, repeated rows too;
     input columns with one of the three names are replaced.
     """
-    codec = BytePairCodec(docs.sparkSession, rank_file)
-    encoded = docs.withColumn("token_ids", codec.encode(F.col(f"`{text_column}`")))
-    return encoded.withColumns(
-        {"n_tokens": (F.length("token_ids") / 4).cast("long"), "decoded": codec.decode(F.col("token_ids"))}
-    )
+    found = docs.withColumn("_found", BytePairCodec(docs.sparkSession, rank_file).round_trip(F.col(f"`{text_column}`")))
+    ids = F.col("_found.token_ids")
+    return found.withColumns(
+        {"token_ids": ids, "n_tokens": (F.length(ids) / 4).cast("long"), "decoded": F.col("_found.decoded")}
+    ).drop("_found")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
