@@ -1,7 +1,7 @@
 """Find toxic words in texts with a linear-chain conditional random field.
 
-Documents are labelled as a whole. Word counts over all labelled documents
-turn that into word evidence: how much more often a word stands in toxic
+Documents are labelled as a whole. Word counts over a large sample of labelled
+documents turn that into word evidence: how much more often a word stands in toxic
 documents than in others. In a toxic document the words with strong evidence
 are the labelled toxic tokens; all other tokens are labelled clean.
 
@@ -39,7 +39,9 @@ LEXICON_WORDS = 20_000
 STEM = 5
 LEAST_TEXTS = 4
 DOUBTFUL = 0.05
-TRAINING_DOCUMENTS = 1_000
+# Labelled documents to learn from: for the evidence of words, and among them for the weights of the field.
+LABELLED_DOCUMENTS = 10_000
+FIELD_DOCUMENTS = 1_000
 # Labels depend on each other within stretches of this many tokens, so that a long text takes no more steps than a short one.
 STRETCH = 200
 FEATURES = (len(LEVELS) + 1) * 3
@@ -243,18 +245,30 @@ def tag(texts: list[str], model: ToxicityModel) -> tuple[np.ndarray, list[list[t
     return scores, spans
 
 
-def fit_toxicity(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Learn from ``labelled`` (``text``, ``toxic`` 0 or 1); rows with a null in either teach nothing.
+def labelled_texts(docs: DataFrame, labels: DataFrame, documents: int, key: str = "doc_id") -> DataFrame:
+    """(``text``, ``toxic``) of at most ``documents`` labelled rows, half of them toxic where there are enough.
 
-    Word evidence comes from all rows. The field's few weights are fitted on at
-    most ``documents`` rows, half of them toxic where there are enough. The
-    lexicon keeps the ``LEXICON_WORDS`` strongest words.
+    The rows are chosen among the labels alone, so the texts are never shuffled:
+    the chosen keys are few enough to be sent to wherever the texts are read.
     """
-    usable = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
+    usable = labels.where(F.col(key).isNotNull() & F.col("toxic").isin(0, 1)).select(key, F.col("toxic").cast("int").alias("toxic"))
+    toxic, clean = (bounded_sample(usable.where(F.col("toxic") == label), documents // 2, [key]) for label in (1, 0))
+    texts = docs.where("text is not null").select(key, "text")
+    return stage_table(texts.join(F.broadcast(toxic.unionByName(clean)), key).select("text", "toxic"), "labelled-texts")
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, documents: int = LABELLED_DOCUMENTS, field_documents: int = FIELD_DOCUMENTS) -> ToxicityModel:
+    """Learn from the texts of ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks; rows with a null teach nothing.
+
+    Word evidence comes from at most ``documents`` labelled texts, the field's
+    few weights from at most ``field_documents`` of these. The lexicon keeps the
+    ``LEXICON_WORDS`` strongest words.
+    """
+    usable = labelled_texts(docs, labels, documents)
     evidence = word_evidence(usable).where(F.col("log_odds") >= LEVELS[0])
     strongest = evidence.orderBy(F.desc("log_odds"), "word").limit(LEXICON_WORDS).toPandas()
     levels = dict(zip(strongest.word, np.searchsorted(LEVELS, strongest.log_odds, side="right").tolist()))
-    halves = [bounded_sample(usable.where(F.col("toxic") == label), documents // 2, ["text"]).toPandas() for label in (0, 1)]
+    halves = [bounded_sample(usable.where(F.col("toxic") == label), field_documents // 2, ["text"]).toPandas() for label in (0, 1)]
     sample = pd.concat(halves, ignore_index=True)
     return train(levels, sample.text.tolist(), sample.toxic.to_numpy(float))
 

@@ -37,7 +37,7 @@ def test_every_operator_takes_an_empty_table(spark):
     none = docs(spark, [])
     encoded = encode_documents(none, tokenizer_path("byte_bpe_multi_50k.tiktoken"))
     counted = count_tokens(none, tokenizer_path("byte_bpe_50k.json"))
-    toxic = score_toxicity(none, fit_toxicity(none.withColumn("toxic", F.lit(1))))
+    toxic = score_toxicity(none, fit_toxicity(none, none.select("doc_id", F.lit(1).alias("toxic"))))
     mixed = mix_sources(none, {"lang": F.col("lang")}, {})
     results = [dedup_lines(none), join_similar_texts(none), score_texts(none, "true"), identify_languages(none, none), encoded, counted, toxic, mixed]
     assert [r.count() for r in results] == [0] * len(results)
@@ -161,8 +161,10 @@ def test_toxic_words_are_tagged_with_their_offsets(spark):
         words = [*chance.choice(plain, 20)]
         if i % 4 == 0:
             words.insert(int(chance.integers(0, 20)), "grobble")
-        rows.append((" ".join(words), int(i % 4 == 0)))
-    model = fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    rows += [(None, "grobble", 0), (200, None, 1), (201, "grobble", None), (202, "grobble", 7)]  # teach nothing
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
     found = by_id(score_toxicity(docs(spark, [None, "", "plain1 Grobble plain2", "plain3 " * 20_000]), model), "score", "toxic_spans")
     assert found[2][0] >= 0.5 and [tuple(s) for s in found[2][1]] == [(7, 14)]
     assert all(found[i][0] < 0.5 and found[i][1] == [] for i in (0, 1, 3))
