@@ -7,6 +7,8 @@ Means keep nulls out and the -1 price marker in, as the dashboard does.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,37 +84,30 @@ def daily_position_sums(positions: DataFrame) -> DataFrame:
     )
 
 
-def running_avg_position(positions: DataFrame) -> DataFrame:
-    """Cumulative mean position per (product, query) up to and including each day.
+def running_means(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys``, ``day``, ``rows`` and ``running_avg``: the mean position per ``keys`` up to and including each day.
 
-    Every row of a day shares one value (the dashboard's RANGE frame); the
-    null day sorts after all dates and so covers the whole group.
+    ``daily`` has one row per ``keys`` and day with ``rows``, ``pos_sum`` and
+    ``pos_count``. The null day sorts after all dates and so covers the whole group.
     """
-    daily = daily_position_sums(positions)
     upto = (
-        Window.partitionBy("product", "query")
+        Window.partitionBy(*keys)
         .orderBy(F.asc_nulls_last("day"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return daily.select(
-        "product",
-        "query",
-        "day",
-        "rows",
-        F.try_divide(F.sum("pos_sum").over(upto).cast("double"), F.sum("pos_count").over(upto)).alias("running_avg"),
-    )
+    mean = F.try_divide(F.sum("pos_sum").over(upto).cast("double"), F.sum("pos_count").over(upto))
+    return daily.select(*keys, "day", "rows", mean.alias("running_avg"))
 
 
-def mean_of_running_avg(positions: DataFrame) -> DataFrame:
-    """Per (product, query): the mean over rows of each row's running daily mean.
+def mean_of_running(running: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per ``keys``: the mean over rows of each row's running daily mean.
 
     For days d with n_d rows and running mean r_d this is
     sum(n_d * r_d) / sum(n_d) over days where r_d is defined, computed from
     the daily pre-aggregate rather than from every row.
     """
-    running = running_avg_position(positions)
     defined = F.col("running_avg").isNotNull()
-    return running.groupBy("product", "query").agg(
+    return running.groupBy(*keys).agg(
         F.try_divide(
             F.sum(F.when(defined, F.col("rows") * F.col("running_avg"))),
             F.sum(F.when(defined, F.col("rows"))).cast("double"),
@@ -120,6 +115,19 @@ def mean_of_running_avg(positions: DataFrame) -> DataFrame:
     )
 
 
+def running_avg_position(positions: DataFrame) -> DataFrame:
+    """Cumulative mean position per (product, query) up to and including each day.
+
+    Every row of a day shares one value (the dashboard's RANGE frame).
+    """
+    return running_means(daily_position_sums(positions), ["product", "query"])
+
+
+def mean_of_running_avg(positions: DataFrame) -> DataFrame:
+    """Per (product, query): the mean over rows of ``running_avg_position``."""
+    return mean_of_running(running_avg_position(positions), ["product", "query"])
+
+
 # ---- Reference SQL (DuckDB) stating what each aggregate returns ------------------------------
 
 COUNT_ROWS_SQL = "SELECT count(*) AS rows FROM positions"

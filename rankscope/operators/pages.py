@@ -406,6 +406,15 @@ def listing_position(raw_pages: DataFrame, max_page: int = MAX_PAGE) -> DataFram
     )
 
 
+def detailed_cards(raw_pages: DataFrame, detail: Callable[[Column], Column], max_page: int = MAX_PAGE) -> DataFrame:
+    """Cards of ``listing_position`` with their run, listing and position, and the fields of the struct ``detail`` makes of each."""
+    pages = _parsed_ok_pages(spread_for_decode(raw_pages.where(F.col("page") <= max_page)))
+    cards = pages.select(*PAGE_KEY, F.lit(200).alias("status"), F.transform("products", detail).alias("cards"))
+    numbered = listing_offsets(cards.withColumn("n_cards", F.coalesce(F.size("cards"), F.lit(0))))
+    exploded = numbered.select(*LISTING, "offset", F.posexplode("cards").alias("idx", "card"))
+    return exploded.select(*LISTING, (F.col("offset") + F.col("idx") + 1).cast("int").alias("position"), "card.*")
+
+
 def decode_page(raw_pages: DataFrame) -> DataFrame:
     """Each distinct status-200 page with its typed products array.
 

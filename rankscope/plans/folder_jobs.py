@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankscope import functions as fn
-from rankscope.operators import aggregates, filters, pages
+from rankscope.operators import aggregates, filters, pages, products
 from rankscope.operators.ordering import with_ordinal
 from rankscope.operators.sizing import value_list
-from rankscope.plans import ingest, reports
+from rankscope.plans import dashboard, history, ingest, reports
 from rankscope.session import configure, work_dir
 from rankscope.sources import geo, positions_store, requests
 from rankscope.sources.tables import TableFolder
@@ -101,6 +101,19 @@ def combine_batches(spark: SparkSession, folder: str) -> DataFrame:
     return t.positions().unionByName(pages.collect_positions(t.raw_pages(), t.tracked_brands()))
 
 
+def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return products.product_catalog(_tables(spark, folder).raw_pages())
+
+
+def shelf_share(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return products.shelf_share(t.raw_pages(), t.tracked_brands())
+
+
+def query_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return products.query_overlap(_tables(spark, folder).raw_pages())
+
+
 # ---- request side ------------------------------------------------------------------------
 
 
@@ -288,6 +301,23 @@ def sort_by_day_label(spark: SparkSession, folder: str) -> DataFrame:
     return with_ordinal(days, F.asc_nulls_last("day")).select("day", "ordinal")
 
 
+# ---- history -----------------------------------------------------------------------------
+
+
+def daily_rank_change(spark: SparkSession, folder: str) -> DataFrame:
+    return history.daily_rank_change(_tables(spark, folder).positions())
+
+
+def listing_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return history.listing_gaps(_tables(spark, folder).positions())
+
+
+def dashboard_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the filtered tables of every dashboard opening; returns the brand table."""
+    t = _tables(spark, folder)
+    return dashboard.dashboard_report(t.positions(), t.dashboard_views(), work_dir(spark, "dashboard"))
+
+
 # ---- reports -----------------------------------------------------------------------------
 
 
