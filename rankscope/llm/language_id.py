@@ -160,12 +160,13 @@ def language_samples(labelled: DataFrame, characters: int = CHARACTERS, seed: in
     wanted = -(-characters // SNIPPET)
     draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 40)) / float(1 << 40)
     offset = 1 + F.pmod(F.xxhash64(F.lit(seed + 1), "text"), F.greatest(F.length("text") - SNIPPET, F.lit(1)))
-    totals = usable.groupBy("lang").agg(F.count("*").alias("rows"))
+    # Copies share a draw, so the share to keep follows from the number of different texts.
+    totals = usable.groupBy("lang").agg(F.approx_count_distinct(draw).alias("texts"))
     few = (
         # One row per language: as few as the automata that each task holds in memory.
         usable.join(F.broadcast(totals), "lang")
-        .select("lang", draw.alias("draw"), F.substring("text", offset.cast("int"), F.lit(SNIPPET)).alias("snippet"), "rows")
-        .where(F.col("draw") * F.col("rows") <= 4 * wanted)
+        .select("lang", draw.alias("draw"), F.substring("text", offset.cast("int"), F.lit(SNIPPET)).alias("snippet"), "texts")
+        .where(F.col("draw") * F.col("texts") <= 4 * wanted)
         .groupBy("lang", "draw")
         .agg(F.min("snippet").alias("snippet"))
         .toPandas()

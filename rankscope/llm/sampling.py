@@ -14,10 +14,11 @@ def share_of(id_: Column, parts: int) -> Column:
 def bounded_sample(rows: DataFrame, size: int, keys: list[str], seed: int = 7) -> DataFrame:
     """At most ``size`` rows, chosen by a seeded hash of ``keys``; copies in all keys count once.
 
-    A first filter keeps about twice as many rows as needed, so that only
-    those are sorted.
+    A first filter keeps about twice as many distinct keys as needed, so that
+    only those are sorted.
     """
-    total = rows.count()
     draw = F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(1 << 40)) / float(1 << 40)
+    # Copies share a draw, so a share of all rows could leave out every key but the most copied ones, or these too.
+    total = rows.agg(F.approx_count_distinct(draw)).first()[0]
     drawn = rows.withColumn("_draw", draw).where(F.col("_draw") <= 2.0 * size / max(total, 1) + 1e-9)
     return drawn.dropDuplicates(["_draw"]).orderBy("_draw").limit(size).drop("_draw")

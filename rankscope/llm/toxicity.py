@@ -248,12 +248,14 @@ def tag(texts: list[str], model: ToxicityModel) -> tuple[np.ndarray, list[list[t
 def labelled_texts(docs: DataFrame, labels: DataFrame, documents: int, key: str = "doc_id") -> DataFrame:
     """(``text``, ``toxic``) of at most ``documents`` labelled rows, half of them toxic where there are enough.
 
-    The rows are chosen among the labels alone, so the texts are never shuffled:
-    the chosen keys are few enough to be sent to wherever the texts are read.
+    Copies of a text count once. The rows are chosen by fingerprints of their
+    texts, so the texts are never shuffled: the chosen keys are few enough to be
+    sent to wherever the texts are read.
     """
     usable = labels.where(F.col(key).isNotNull() & F.col("toxic").isin(0, 1)).select(key, F.col("toxic").cast("int").alias("toxic"))
-    toxic, clean = (bounded_sample(usable.where(F.col("toxic") == label), documents // 2, [key]) for label in (1, 0))
     texts = docs.where("text is not null").select(key, "text")
+    marked = stage_table(texts.select(key, F.xxhash64("text").alias("mark")).join(usable, key), "labelled-marks")
+    toxic, clean = (bounded_sample(marked.where(F.col("toxic") == label), documents // 2, ["mark"]).drop("mark") for label in (1, 0))
     return stage_table(texts.join(F.broadcast(toxic.unionByName(clean)), key).select("text", "toxic"), "labelled-texts")
 
 

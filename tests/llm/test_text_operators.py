@@ -12,12 +12,13 @@ from tokenizers import Tokenizer
 
 from rankscope.llm.byte_pairs import SPLIT_PATTERN, encode_documents, load_encoding, safe_chunks, tokenizer_path
 from rankscope.llm.hidden_markov import score_texts, words_of
-from rankscope.llm.language_id import identify_languages
+from rankscope.llm.language_id import identify_languages, language_samples
 from rankscope.llm.line_dedup import dedup_lines
 from rankscope.llm.mixing import Node, leaf_budgets, mix_sources, share_out
 from rankscope.llm.ngram_join import join_similar_texts, prefix_depth
+from rankscope.llm.sampling import bounded_sample
 from rankscope.llm.token_counts import count_tokens
-from rankscope.llm.toxicity import fit_toxicity, score_toxicity
+from rankscope.llm.toxicity import fit_toxicity, labelled_texts, score_toxicity
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, word string, mark int"
@@ -153,6 +154,15 @@ def test_language_is_found_on_held_out_texts(spark):
     assert found[0][1] == 0 and all(0 <= score <= 1 for _, score in found.values())
 
 
+def test_samples_hold_many_texts_where_one_is_copied_often(spark):
+    copied = F.when(F.col("id") < 100_000, "copied words").otherwise(F.concat(F.lit("text"), F.col("id").cast("string")))
+    rows = spark.range(100_300).select(F.col("id").alias("doc_id"), copied.alias("text"), F.lit("aa").alias("lang"))
+    assert bounded_sample(rows, 100, ["text"]).distinct().count() == 100
+    assert len(set(language_samples(rows)["aa"].split())) > 200
+    learnt = labelled_texts(rows, rows.select("doc_id", F.lit(1).alias("toxic")), 200)
+    assert learnt.distinct().count() == learnt.count() == 100
+
+
 def test_toxic_words_are_tagged_with_their_offsets(spark):
     chance = np.random.default_rng(4)
     plain = [f"plain{n}" for n in range(200)]
