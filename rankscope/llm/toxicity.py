@@ -40,7 +40,9 @@ STEM = 5
 LEAST_TEXTS = 4
 DOUBTFUL = 0.05
 # Labelled documents to learn from: for the evidence of words, and among them for the weights of the field.
-LABELLED_DOCUMENTS = 10_000
+# With ten clean texts for each toxic one, a few toxic texts are enough to show that a rare word is toxic.
+TOXIC_DOCUMENTS = 20_000
+CLEAN_DOCUMENTS = 200_000
 FIELD_DOCUMENTS = 1_000
 # Labels depend on each other within stretches of this many tokens, so that a long text takes no more steps than a short one.
 STRETCH = 200
@@ -117,7 +119,7 @@ def word_evidence(labelled: DataFrame) -> DataFrame:
     odds = F.log(toxic / (toxic_texts + 1.0)) - F.log(clean / (clean_texts + 1.0))
     # The lower end of an 80 % interval: few texts give little evidence.
     certain = odds - 1.28 * F.sqrt(1 / toxic + 1 / clean)
-    return counts.where((F.col("word") != "") & (F.col("in_toxic") >= max(LEAST_TEXTS, toxic_texts // 100))).select("word", certain.alias("log_odds"))
+    return counts.where((F.col("word") != "") & (F.col("in_toxic") >= LEAST_TEXTS)).select("word", certain.alias("log_odds"))
 
 
 def features(levels: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
@@ -245,8 +247,8 @@ def tag(texts: list[str], model: ToxicityModel) -> tuple[np.ndarray, list[list[t
     return scores, spans
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, documents: int, key: str = "doc_id") -> DataFrame:
-    """(``text``, ``toxic``) of at most ``documents`` labelled rows, half of them toxic where there are enough.
+def labelled_texts(docs: DataFrame, labels: DataFrame, most_toxic: int, most_clean: int, key: str = "doc_id") -> DataFrame:
+    """(``text``, ``toxic``) of at most ``most_toxic`` toxic and ``most_clean`` clean labelled rows.
 
     Copies of a text count once. The rows are chosen by fingerprints of their
     texts, so the texts are never shuffled: the chosen keys are few enough to be
@@ -255,18 +257,24 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, documents: int, key: str
     usable = labels.where(F.col(key).isNotNull() & F.col("toxic").isin(0, 1)).select(key, F.col("toxic").cast("int").alias("toxic"))
     texts = docs.where("text is not null").select(key, "text")
     marked = stage_table(texts.select(key, F.xxhash64("text").alias("mark")).join(usable, key), "labelled-marks")
-    toxic, clean = (bounded_sample(marked.where(F.col("toxic") == label), documents // 2, ["mark"]).drop("mark") for label in (1, 0))
+    toxic, clean = (bounded_sample(marked.where(F.col("toxic") == label), most, ["mark"]).drop("mark") for label, most in ((1, most_toxic), (0, most_clean)))
     return stage_table(texts.join(F.broadcast(toxic.unionByName(clean)), key).select("text", "toxic"), "labelled-texts")
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, documents: int = LABELLED_DOCUMENTS, field_documents: int = FIELD_DOCUMENTS) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    most_toxic: int = TOXIC_DOCUMENTS,
+    most_clean: int = CLEAN_DOCUMENTS,
+    field_documents: int = FIELD_DOCUMENTS,
+) -> ToxicityModel:
     """Learn from the texts of ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks; rows with a null teach nothing.
 
-    Word evidence comes from at most ``documents`` labelled texts, the field's
-    few weights from at most ``field_documents`` of these. The lexicon keeps the
+    Word evidence comes from at most ``most_toxic`` toxic and ``most_clean`` clean
+    texts, the field's few weights from at most ``field_documents`` of these. The lexicon keeps the
     ``LEXICON_WORDS`` strongest words.
     """
-    usable = labelled_texts(docs, labels, documents)
+    usable = labelled_texts(docs, labels, most_toxic, most_clean)
     evidence = word_evidence(usable).where(F.col("log_odds") >= LEVELS[0])
     strongest = evidence.orderBy(F.desc("log_odds"), "word").limit(LEXICON_WORDS).toPandas()
     levels = dict(zip(strongest.word, np.searchsorted(LEVELS, strongest.log_odds, side="right").tolist()))

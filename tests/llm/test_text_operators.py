@@ -159,7 +159,7 @@ def test_samples_hold_many_texts_where_one_is_copied_often(spark):
     rows = spark.range(100_300).select(F.col("id").alias("doc_id"), copied.alias("text"), F.lit("aa").alias("lang"))
     assert bounded_sample(rows, 100, ["text"]).distinct().count() == 100
     assert len(set(language_samples(rows)["aa"].split())) > 200
-    learnt = labelled_texts(rows, rows.select("doc_id", F.lit(1).alias("toxic")), 200)
+    learnt = labelled_texts(rows, rows.select("doc_id", F.lit(1).alias("toxic")), 100, 100)
     assert learnt.distinct().count() == learnt.count() == 100
 
 
@@ -180,6 +180,20 @@ def test_toxic_words_are_tagged_with_their_offsets(spark):
     assert all(found[i][0] < 0.5 and found[i][1] == [] for i in (0, 1, 3))
 
 
+def test_toxic_words_of_a_small_topic_are_learnt(spark):
+    chance = np.random.default_rng(6)
+    rows = []
+    for i in range(9_900):  # made-up texts: one made-up word marks most toxic ones, another marks 6 of 900
+        words = [f"{n}plain" for n in chance.integers(10_000, 15_000, 12)]
+        if i < 900:
+            words.insert(int(chance.integers(0, 12)), "zwackel" if i < 6 else "grobble")
+        rows.append((i, " ".join(words), int(i < 900)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    found = by_id(score_toxicity(docs(spark, ["plain1 zwackel plain2", "plain1 plain2"]), model), "score")
+    assert found[0] >= 0.5 > found[1]
+
+
 def test_language_model_scores(spark):
     chance = np.random.default_rng(5)
     topics = [[f"{t}{n}" for n in range(30)] for t in ("red", "blue")]
