@@ -33,8 +33,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group whose five-word shingles overlap by 0.8 or more."""
-    return join_similar_texts(docs).where("kept").select(*docs.columns)
+    """One document of each group whose five-word shingles overlap by 0.8 or more, and one row of each document."""
+    return join_similar_texts(docs, merge_rows=True).where("kept").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

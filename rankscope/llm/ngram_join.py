@@ -99,6 +99,7 @@ def join_similar_texts(
     text_column: str = "text",
     threshold: float = THRESHOLD,
     recall: float = TARGET_RECALL,
+    merge_rows: bool = False,
 ) -> DataFrame:
     """``docs`` with ``n_links``, ``class_id`` and ``kept``.
 
@@ -110,7 +111,7 @@ def join_similar_texts(
     paired. Null and empty texts, and texts of blanks, link with nothing. A
     row with a null id links as any other and is kept only if its class has no
     other id. Rows equal in id and text are one document stored twice: both are
-    kept or neither is. Other columns pass unchanged; input columns with one of the three names are replaced.
+    kept or neither is. With ``merge_rows`` they are returned as one row. Other columns pass unchanged; input columns with one of the three names are replaced.
     """
     columns = [c for c in docs.columns if c not in ("n_links", "class_id", "kept")]
 
@@ -171,7 +172,9 @@ def join_similar_texts(
             (F.col("group_first._key_a") == F.col("_key_a")).alias("_kept"),
         )
     )
-    return keyed.join(results, list(keys), "left").select(
+    # Merged before the join, which deals rows by the same keys: texts are shuffled no more often than without it.
+    rows = keyed.dropDuplicates(list(keys)) if merge_rows else keyed
+    return rows.join(results, list(keys), "left").select(
         *[F.col(f"`{c}`") for c in columns],
         F.coalesce("_links", F.lit(0)).cast("long").alias("n_links"),
         F.when(F.col("_links").isNull(), id_).otherwise(F.col("_class")).alias("class_id"),

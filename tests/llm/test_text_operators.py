@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_duplicates, drop_repeated_lines
 from rankscope.llm.byte_pairs import SPLIT_PATTERN, encode_documents, load_encoding, safe_chunks, tokenizer_path
 from rankscope.llm.hidden_markov import score_texts, words_of
 from rankscope.llm.language_id import identify_languages, language_samples
@@ -73,6 +74,14 @@ def test_repeated_rows_are_one_document(spark):
     assert [r["text"] for r in dedup_lines(twice).collect()] == ["a\nb\nc"] * 2
 
 
+def test_rows_stored_twice_leave_the_near_duplicate_stage_once(spark):
+    once = docs(spark, ["a b c d e f", "a b c d e f", "other words", None])
+    twice = once.union(once).withColumn("lang", F.lit("aa"))
+    kept = drop_near_duplicates(spark, drop_repeated_lines(spark, twice, ""), "")
+    assert kept.columns == once.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 3]
+
+
 def test_byte_pair_ids_equal_the_library_and_decode_exactly(spark):
     path = tokenizer_path("byte_bpe_multi_50k.tiktoken")
     with open(path, "rb") as file:
