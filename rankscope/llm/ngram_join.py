@@ -1,9 +1,9 @@
-"""Join texts whose five-word shingles overlap, with a MinHash LSH forest.
+"""Join texts whose five-word shingles overlap, by MinHash banding.
 
-Each text gets a row of minimum hashes, dealt to several trees. A tree is a
-prefix trie of its hashes: texts that agree on a prefix meet in its node.
-Prefixes start at full depth and shorten until pairs at the threshold meet in
-at least one tree with the target recall. Texts that meet and look alike by
+Each text gets a row of minimum hashes, dealt to several trees. Texts that
+agree on a prefix of a tree's hashes meet. All prefixes have the same length,
+the longest with which pairs at the threshold meet in at least one tree with
+the target recall. Texts that meet and look alike by
 their hashes are candidates; candidates are then compared by their true shingles.
 """
 
