@@ -18,6 +18,7 @@ from rankscope.llm.mixing import mix_sources
 from rankscope.llm.neighbours import nearest_vectors
 from rankscope.llm.ngram_join import join_similar_texts
 from rankscope.llm.sampling import share_of
+from rankscope.llm.sentence_pieces import encode_with_pieces
 from rankscope.llm.token_counts import count_tokens
 from rankscope.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -54,6 +55,15 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sentence_piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: number of sentencepiece ids, and digests of the packed ids and of the text they decode to."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    encoded = encode_with_pieces(docs, tokenizer_path("piece_bpe_32k.model"))
+    return encoded.select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document; a fifth of the ids is held out from learning."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
