@@ -164,7 +164,8 @@ def near_words(group: str, words: list[str], counts: np.ndarray) -> pd.DataFrame
     near = np.bincount(left, minlength=len(words))
     hit = np.flatnonzero(near)
     chosen = np.array(by_count, np.int64)[best[hit]]
-    return pd.DataFrame({"word": [words[i] for i in hit], "near": near[hit], "best_n": counts[chosen], "best": [words[i] for i in chosen]})
+    text = np.array(words, object)
+    return pd.DataFrame({"word": text[hit], "near": near[hit], "best_n": counts[chosen], "best": text[chosen]})
 
 
 def most_frequent_neighbours(words: DataFrame) -> DataFrame:
