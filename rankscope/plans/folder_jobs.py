@@ -20,7 +20,7 @@ from rankscope.operators.ordering import with_ordinal
 from rankscope.operators.sizing import value_list
 from rankscope.plans import dashboard, history, ingest, reports
 from rankscope.session import configure, work_dir
-from rankscope.sources import geo, positions_store, requests
+from rankscope.sources import geo, geo_requests, positions_store, requests
 from rankscope.sources.tables import TableFolder
 
 # Dashboard defaults: the brand of the brand cards, the cities of the city
@@ -31,6 +31,7 @@ DEFAULT_DAYS = 3
 CITIES = ["Северогорск", "Port Aldery"]
 # The search endpoint and the fixed context fragment of the URL previews.
 SEARCH = requests.SearchEndpoint(base="https://search.example.invalid/catalog")
+GEO_ENDPOINT = "https://geo.example.invalid/info"
 PREVIEW_XINFO = "dest=-1&spp=30"
 SOURCE_ZONE = "Europe/Moscow"
 TARGET_ZONE = "UTC"
@@ -136,6 +137,11 @@ def skipped_cities(spark: SparkSession, folder: str) -> DataFrame:
     return geo.skipped_cities(t.geo_responses(), t.gazetteer(), t.tracked_cities())
 
 
+def suggest_cities(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return geo_requests.suggest_cities(t.tracked_cities(), t.gazetteer())
+
+
 def request_grid(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return requests.request_grid(t.tracked_cities(), t.search_queries())

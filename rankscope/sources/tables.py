@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rankscope import schemas
+from rankscope.sources.versions import current_location
 
 PARTITION_COLUMN = "created_date"
 RUN_COLUMN = "run_id"
 # Prefix of the run partitions that the ingest owns and may replace.
 COLLECTED = "collected-"
+# Run partition that holds all runs of a day after the table was compacted; collected runs have one of their own.
+MERGED = "merged"
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -36,18 +39,27 @@ def has_day_folders(spark: SparkSession, path: str) -> bool:
     return any(st.getPath().getName().startswith(PARTITION_COLUMN + "=") for st in fs.listStatus(hpath))
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of a table in day and run folders, with both partition columns; None for a flat file."""
+    path = current_location(spark, path)
+    if not has_day_folders(spark, path):
+        return None
+    folders = [T.StructField(PARTITION_COLUMN, T.DateType(), True), T.StructField(RUN_COLUMN, T.StringType(), True)]
+    stored = _read(spark, path, T.StructType(schemas.POSITIONS.fields + folders))
+    # A collected run without a stamp is the placeholder of a run that lost its rows.
+    return stored.where(~F.coalesce(F.col(RUN_COLUMN).startswith(COLLECTED), F.lit(False)) | F.col("created_at").isNotNull())
+
+
 def read_positions(spark: SparkSession, path: str, with_partition: bool = False) -> DataFrame:
     """The stored impressions table with its fixed seven-column schema.
 
     ``with_partition=True`` also exposes ``created_date`` when the table is
     partitioned by day, so date predicates prune folders as well as row
     groups; a flat file has no such column and is filtered on ``created_at``.
+    A table that was rewritten is read in its current version.
     """
-    if has_day_folders(spark, path):
-        folders = [T.StructField(PARTITION_COLUMN, T.DateType(), True), T.StructField(RUN_COLUMN, T.StringType(), True)]
-        stored = _read(spark, path, T.StructType(schemas.POSITIONS.fields + folders))
-        # A collected run without a stamp is the placeholder of a run that lost its rows.
-        stored = stored.where(~F.coalesce(F.col(RUN_COLUMN).startswith(COLLECTED), F.lit(False)) | F.col("created_at").isNotNull())
+    stored = read_stored(spark, path)
+    if stored is not None:
         return stored.drop(RUN_COLUMN) if with_partition else stored.select(*schemas.POSITION_COLUMNS)
     return _read(spark, path, schemas.POSITIONS).select(*schemas.POSITION_COLUMNS)
 
