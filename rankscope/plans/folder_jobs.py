@@ -18,7 +18,7 @@ from rankscope import functions as fn
 from rankscope.operators import aggregates, filters, pages, products
 from rankscope.operators.ordering import with_ordinal
 from rankscope.operators.sizing import value_list
-from rankscope.plans import dashboard, history, ingest, reports
+from rankscope.plans import dashboard, history, ingest, openings, reports
 from rankscope.session import configure, work_dir
 from rankscope.sources import geo, geo_requests, positions_store, requests
 from rankscope.sources.tables import TableFolder
@@ -111,6 +111,10 @@ def shelf_share(spark: SparkSession, folder: str) -> DataFrame:
     return products.shelf_share(t.raw_pages(), t.tracked_brands())
 
 
+def title_words(spark: SparkSession, folder: str) -> DataFrame:
+    return products.title_words(_tables(spark, folder).raw_pages())
+
+
 def query_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return products.query_overlap(_tables(spark, folder).raw_pages())
 
@@ -318,6 +322,24 @@ def listing_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return history.listing_gaps(_tables(spark, folder).positions())
 
 
+def brand_duels(spark: SparkSession, folder: str) -> DataFrame:
+    return history.brand_duels(_tables(spark, folder).positions())
+
+
+def rank_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return history.rank_shifts(_tables(spark, folder).positions())
+
+
+def shelf_at_opening(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return openings.shelf_at_opening(t.positions(), t.dashboard_views())
+
+
+def dashboard_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return openings.dashboard_quartiles(t.positions(), t.dashboard_views())
+
+
 def dashboard_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the filtered tables of every dashboard opening; returns the brand table."""
     t = _tables(spark, folder)
