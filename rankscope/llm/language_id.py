@@ -26,30 +26,44 @@ CHARACTERS = 32_000
 SNIPPET = 500
 # A document is parsed in blocks of this many characters, each starting a new phrase.
 BLOCK = 512
-LETTERS = 62
-WORD_GAP, RARE = 0, 63
+WORD_GAP = 0
 UNKNOWN = "und"
 
 
 @dataclass
-class LanguageModels:
-    """``codes`` maps code points to letter codes; ``moves[i]`` is the automaton of ``languages[i]``.
+class Automaton:
+    """Moves of an automaton, stored without the gaps that a table of states and letters would have.
 
-    State 0 of an automaton has no moves and state 1 is its start. A move to 0
-    means that the phrase ends.
+    The rows of all states lie in one array, shifted so that their moves fall
+    into each other's gaps: state ``s`` moves by letter ``c`` to ``target[base[s] + c]``
+    if ``owner`` has ``s`` there, else nowhere. State 0 has no moves and state 1 is the start.
     """
 
+    base: np.ndarray
+    owner: np.ndarray
+    target: np.ndarray
+
+    def move(self, state: np.ndarray | int, letter: np.ndarray) -> np.ndarray:
+        """The states that follow; 0 means that the phrase ends."""
+        at = self.base[state] + letter
+        return np.where(self.owner[at] == state, self.target[at], 0)
+
+
+@dataclass
+class LanguageModels:
+    """``codes`` maps code points to letter codes; ``automata[i]`` holds the text of ``languages[i]``."""
+
     languages: list[str]
     codes: np.ndarray
-    moves: list[np.ndarray]
+    automata: list[Automaton]
     bits: np.ndarray
 
 
 def letter_codes(letters: list[str]) -> np.ndarray:
-    """Code per code point: 0 for what is no letter, 1 to 62 for ``letters`` in either case, 63 for other letters."""
+    """Code per code point: 0 for what is no letter, 1 on for ``letters`` in either case, one more for all other letters."""
     alphabetic = np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
-    codes = np.where(alphabetic, np.uint8(RARE), np.uint8(WORD_GAP))
-    for code, letter in enumerate(letters[:LETTERS], 1):
+    codes = np.where(alphabetic, np.int32(len(letters) + 1), np.int32(WORD_GAP))
+    for code, letter in enumerate(letters, 1):
         for variant in {letter, letter.upper()}:
             if len(variant) == 1:
                 codes[ord(variant)] = code
@@ -64,8 +78,37 @@ def encode(text: str, codes: np.ndarray) -> np.ndarray:
     return found[keep]
 
 
-def suffix_automaton(symbols: np.ndarray) -> np.ndarray:
-    """Moves of the smallest automaton that accepts all substrings: state x 64 letter codes."""
+def packed(moves: list[dict[int, int]], letters: int) -> Automaton:
+    """Shift the rows of states with several moves, the fullest first, to where they fit; single moves fill the gaps."""
+    reach = 4096
+    free = np.ones(2 * (sum(map(len, moves)) + letters + reach), bool)
+    base = np.zeros(len(moves), np.int64)
+    start = 0
+    for state in sorted((s for s, row in enumerate(moves) if len(row) > 1), key=lambda s: -len(moves[s])):
+        row = np.fromiter(moves[state], np.int64)
+        while True:
+            fits = np.logical_and.reduce([free[start + c : start + c + reach] for c in row])
+            if fits.any():
+                break
+            start += reach // 2
+            if start + letters + 2 * reach > len(free):
+                free = np.concatenate([free, np.ones_like(free)])
+        base[state] = start + int(fits.argmax())
+        free[base[state] + row] = False
+    single = [(state, *row) for state, row in enumerate(moves) if len(row) == 1]
+    gaps = letters + np.flatnonzero(free[letters:])[: len(single)]
+    for (state, letter), gap in zip(single, gaps.tolist()):
+        base[state] = gap - letter
+    owner = np.zeros(int(base.max()) + letters + 1, np.uint16 if len(moves) < 1 << 16 else np.uint32)
+    target = np.zeros_like(owner)
+    for state, row in enumerate(moves):
+        for letter, to in row.items():
+            owner[base[state] + letter], target[base[state] + letter] = state, to
+    return Automaton(base.astype(np.int32), owner, target)
+
+
+def suffix_automaton(symbols: np.ndarray, letters: int) -> Automaton:
+    """The smallest automaton that accepts all substrings; letter codes are below ``letters``."""
     moves: list[dict[int, int]] = [{}, {}]
     link, longest, last = [0, 0], [0, 0], 1
     for symbol in symbols.tolist():
@@ -91,37 +134,33 @@ def suffix_automaton(symbols: np.ndarray) -> np.ndarray:
                     moves[state][symbol] = copy
                     state = link[state]
         last = new
-    table = np.zeros((len(moves), 64), np.uint16 if len(moves) < 1 << 16 else np.uint32)
-    for state, row in enumerate(moves):
-        for symbol, target in row.items():
-            table[state, symbol] = target
-    return table
+    return packed(moves, letters)
 
 
 def train(samples: dict[str, str]) -> LanguageModels:
-    """Automata for each language's sample text. A letter that is in no sample is rare everywhere."""
+    """Automata for each language's sample text, over all letters of all samples."""
     letters = pd.Series(list("".join(samples.values()).lower())).value_counts()
-    codes = letter_codes(sorted((c for c in letters.index if c.isalpha()), key=lambda c: (-letters[c], c)))
+    known = sorted((c for c in letters.index if c.isalpha()), key=lambda c: (-letters[c], c))
+    codes = letter_codes(known)
     languages = sorted(samples)
     encoded = [encode(samples[name], codes) for name in languages]
-    known = [symbols[symbols != RARE] for symbols in encoded]
     return LanguageModels(
-        languages, codes, [suffix_automaton(k) for k in known], np.array([np.log2(max(len(k), 2)) for k in known])
+        languages, codes, [suffix_automaton(e, len(known) + 2) for e in encoded], np.array([np.log2(max(len(e), 2)) for e in encoded])
     )
 
 
-def count_phrases(symbols: np.ndarray, lanes: Lanes, moves: np.ndarray) -> np.ndarray:
+def count_phrases(symbols: np.ndarray, lanes: Lanes, automaton: Automaton) -> np.ndarray:
     """Phrases that each block of ``lanes`` falls into, by the greedy longest match."""
-    flat, start = moves.ravel(), moves[1]
     state = np.zeros(len(lanes.order), np.int64)
     phrases = np.zeros(len(lanes.order), np.int64)
     for at in lanes.steps():
         symbol = symbols[at]
         running = len(at)
-        following = flat[state[:running] * 64 + symbol]
-        ended = following == 0
-        phrases[:running] += ended
-        state[:running] = np.where(ended, start[symbol], following)
+        following = automaton.move(state[:running], symbol)
+        ended = np.flatnonzero(following == 0)
+        phrases[ended] += 1
+        following[ended] = automaton.move(1, symbol[ended])
+        state[:running] = following
     found = np.empty_like(phrases)
     found[lanes.order] = phrases
     return found
@@ -140,9 +179,9 @@ def predict(texts: list[str | None], models: LanguageModels) -> tuple[list[str],
     owner = np.repeat(np.arange(len(texts)), blocks)
     ordinal = np.arange(len(owner)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
     lanes = Lanes(np.minimum(BLOCK, lengths[owner] - ordinal * BLOCK))
-    symbols = np.concatenate([*encoded, np.zeros(0, np.uint8)]).astype(np.int64)
+    symbols = np.concatenate([*encoded, np.zeros(0, np.int32)]).astype(np.int64)
     entropy = np.stack(
-        [np.bincount(owner, count_phrases(symbols, lanes, m), len(texts)) * b for m, b in zip(models.moves, models.bits)]
+        [np.bincount(owner, count_phrases(symbols, lanes, a), len(texts)) * b for a, b in zip(models.automata, models.bits)]
     )
     ranked = np.argsort(entropy, axis=0, kind="stable")
     best = entropy[ranked[0], np.arange(len(texts))]
