@@ -415,6 +415,12 @@ def detailed_cards(raw_pages: DataFrame, detail: Callable[[Column], Column], max
     return exploded.select(*LISTING, (F.col("offset") + F.col("idx") + 1).cast("int").alias("position"), "card.*")
 
 
+def unranked_cards(raw_pages: DataFrame, detail: Callable[[Column], Column], max_page: int = MAX_PAGE) -> DataFrame:
+    """``detailed_cards`` without positions: each page is read by itself, so this also works on a stream. Copies of pages stay."""
+    pages = _parsed_ok_pages(raw_pages.where(F.col("page") <= max_page))
+    return pages.select(*LISTING, F.explode(F.transform("products", detail)).alias("card")).select(*LISTING, "card.*")
+
+
 def decode_page(raw_pages: DataFrame) -> DataFrame:
     """Each distinct status-200 page with its typed products array.
 
