@@ -1,8 +1,8 @@
 """The filtered dashboard for every opening of it, in one pass over the history.
 
-Each view has its own day range and cities. The history is first reduced to
-daily sums per city, and these are joined to the days that each view shows, so
-no stored row is read once per view.
+Each view has its own day range and cities. The history is read once and
+reduced to daily sums per city, brand, product and phrase. All tables add
+these up further and join them to the days that each view shows.
 """
 
 from __future__ import annotations
@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from rankscope.functions import day_label, day_of, product_label, ratio, round_mean_to_int, round_to_int
 from rankscope.operators.aggregates import mean_of_running, running_means
+from rankscope.sources.staging import stage_table
 
 _SUMS = ["rows", "pos_sum", "pos_count", "price_sum", "price_count"]
 
 
-def daily_sums(positions: DataFrame, *keys: str) -> DataFrame:
-    """Per day, city and ``keys``: rows, and sums and counts of positions and prices."""
+def daily_sums(positions: DataFrame) -> DataFrame:
+    """Per day, city, brand, product and phrase: rows, and sums and counts of positions and prices."""
     rows = positions.select("*", day_of("created_at").alias("day"), product_label("brand", "name").alias("product"))
-    return rows.groupBy("day", "city", *keys).agg(
+    return rows.groupBy("day", "city", "brand", "product", "query").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("position").alias("pos_sum"),
         F.count("position").alias("pos_count"),
@@ -28,13 +29,18 @@ def daily_sums(positions: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def shown_days(views: DataFrame, positions: DataFrame) -> DataFrame:
+def fewer_keys(sums: DataFrame, *keys: str) -> DataFrame:
+    """``daily_sums`` added up per day, city and ``keys`` only."""
+    return sums.groupBy("day", "city", *keys).agg(*[F.sum(c).alias(c) for c in _SUMS])
+
+
+def shown_days(views: DataFrame, days: DataFrame) -> DataFrame:
     """(``opened_at``, ``chosen``, ``day``): the days that each view shows, and its cities (null for all).
 
-    Open ends reach to the first and last stored day. A view without any day
+    Open ends reach to the first and last ``day`` of ``days``. A view without any day
     filter also shows rows without a stamp, as a null day.
     """
-    first, last = (positions.agg(f(day_of("created_at")).alias("day")).scalar() for f in (F.min, F.max))
+    first, last = (days.agg(f("day").alias("day")).scalar() for f in (F.min, F.max))
     ends = views.select(
         "opened_at",
         F.when(F.size("cities") > 0, F.col("cities")).alias("chosen"),
@@ -56,9 +62,9 @@ def per_view(sums: DataFrame, days: DataFrame, *keys: str) -> DataFrame:
     return matching.groupBy("opened_at", *keys).agg(*[F.sum(c).alias(c) for c in _SUMS])
 
 
-def view_brands(positions: DataFrame, views: DataFrame) -> DataFrame:
+def view_brands(sums: DataFrame, shown: DataFrame) -> DataFrame:
     """Per view and brand: impressions, their share of the view's, and rounded mean position and price."""
-    found = per_view(daily_sums(positions, "brand"), shown_days(views, positions), "brand")
+    found = per_view(fewer_keys(sums, "brand"), shown, "brand")
     total = F.sum("rows").over(Window.partitionBy("opened_at"))
     return found.select(
         "opened_at",
@@ -70,17 +76,17 @@ def view_brands(positions: DataFrame, views: DataFrame) -> DataFrame:
     )
 
 
-def view_days(positions: DataFrame, views: DataFrame) -> DataFrame:
+def view_days(sums: DataFrame, shown: DataFrame) -> DataFrame:
     """Per view and day label: impressions and unrounded mean price."""
-    found = per_view(daily_sums(positions), shown_days(views, positions), "day")
+    found = per_view(fewer_keys(sums), shown, "day")
     return found.select(
         "opened_at", day_label("day").alias("day"), F.col("rows").alias("impressions"), ratio("price_sum", "price_count").alias("avg_price")
     )
 
 
-def view_products(positions: DataFrame, views: DataFrame) -> DataFrame:
+def view_products(sums: DataFrame, shown: DataFrame) -> DataFrame:
     """Per view, product and phrase: the rounded mean of the running daily mean positions."""
-    found = per_view(daily_sums(positions, "product", "query"), shown_days(views, positions), "product", "query", "day")
+    found = per_view(fewer_keys(sums, "product", "query"), shown, "product", "query", "day")
     keys = ["opened_at", "product", "query"]
     return mean_of_running(running_means(found, keys), keys).select(*keys, round_mean_to_int("avg_running").alias("avg_position"))
 
@@ -91,7 +97,9 @@ def dashboard_report(positions: DataFrame, views: DataFrame, target: str) -> Dat
     ``target`` gets ``daily`` (``view_days``), ``products`` (``view_products``)
     and ``brands`` (``view_brands``).
     """
+    sums = stage_table(daily_sums(positions), "daily-sums")
+    shown = shown_days(views, sums)
     tables = {"daily": view_days, "products": view_products, "brands": view_brands}
     for name, table in tables.items():
-        table(positions, views).write.mode("errorifexists").parquet(f"{target}/{name}")
+        table(sums, shown).write.mode("errorifexists").parquet(f"{target}/{name}")
     return positions.sparkSession.read.parquet(f"{target}/brands")

@@ -61,7 +61,8 @@ def dashboard_quartiles(positions: DataFrame, views: DataFrame) -> DataFrame:
         *[F.count(v).alias(f"{v}_count") for v in values],
         *[F.kll_sketch_agg_bigint(F.col(v).cast("long"), SUMMARY_SIZE).alias(v) for v in values],
     )
-    shown = shown_days(views, positions).withColumnRenamed("day", "shown_day")
+    daily = stage_table(daily, "quantile-summaries")
+    shown = shown_days(views, daily).withColumnRenamed("day", "shown_day")
     matching = daily.join(shown, F.col("day").eqNullSafe(F.col("shown_day")))
     matching = matching.where(F.col("chosen").isNull() | F.array_contains("chosen", F.col("city")))
     merged = matching.groupBy("opened_at", "brand").agg(

@@ -54,12 +54,12 @@ def file_names(spark: SparkSession, location: str) -> set[str]:
     return set(spark.read.schema("created_at timestamp_ntz").parquet(location).inputFiles())
 
 
-def switch(spark: SparkSession, table: str, version: str, replaced: str, files: set[str]) -> None:
+def switch(spark: SparkSession, table: str, version: str, replaced: str, files: set[str], read: str = "") -> None:
     """Make ``version`` the current one, if ``replaced`` still is and still has the ``files`` that were read.
 
-    Raises ``VersionConflict`` otherwise; the rewrite can then be done again.
+    These files lie in its folder ``read``, or directly in it. Raises ``VersionConflict`` otherwise; the rewrite can then be done again.
     """
-    if current_location(spark, table) != replaced or file_names(spark, replaced) != files:
+    if current_location(spark, table) != replaced or file_names(spark, replaced + read) != files:
         raise VersionConflict(f"{table} changed while it was rewritten")
     fs, marker = file_system(spark, version + CURRENT)
     fs.create(marker, False).close()

@@ -59,6 +59,8 @@ def watch(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iter
     runs = arrived["created_at"].to_numpy("datetime64[us]").astype(np.int64)
     merged, steps = merge_prices(known, runs, arrived["price"].to_numpy(np.int64))
     state.update((merged.tobytes(),))
+    if not len(steps):
+        return
     stamps = merged["run"].astype("datetime64[us]")
     yield pd.DataFrame(
         {

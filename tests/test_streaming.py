@@ -8,7 +8,8 @@ from helpers import one_column, raw_pages, rows
 from rankscope import schemas
 from rankscope.operators import pages as P
 from rankscope.plans import reports
-from rankscope.streaming.ingest_stream import RunRecompute, read_incremental, start_incremental_ingest
+from rankscope.streaming import ingest_stream
+from rankscope.streaming.ingest_stream import RunRecompute, compact_generations, read_incremental, start_incremental_ingest
 from rankscope.streaming.trend_stream import read_hourly_trend, start_hourly_trend
 
 R1 = dt.datetime(2025, 10, 17, 22, 0, 2)
@@ -53,6 +54,26 @@ def test_late_pages_restart_and_replay(spark, scratch):
     assert rows(read_incremental(spark, f"{scratch}/out")) == final
 
 
+def test_the_stream_goes_on_after_its_generations_are_merged(spark, scratch, monkeypatch):
+    brands = one_column(spark, "brand", ["A"])
+    land(spark, EARLY, f"{scratch}/landing")
+    stream_once(spark, scratch, brands)
+    before = rows(read_incremental(spark, f"{scratch}/out"))
+    with monkeypatch.context() as patched:
+        patched.setattr(ingest_stream, "switch", lambda *_: None)
+        compact_generations(spark, f"{scratch}/out")
+    assert rows(read_incremental(spark, f"{scratch}/out")) == before
+    compact_generations(spark, f"{scratch}/out")
+    assert rows(read_incremental(spark, f"{scratch}/out")) == before
+    # The last micro-batch is replayed, as after a stop before its offsets were saved, and late pages follow.
+    RunRecompute(f"{scratch}/out", brands)(raw_pages(spark, EARLY), 0)
+    assert rows(read_incremental(spark, f"{scratch}/out")) == before
+    land(spark, LATE_GOOD + LATE_BAD, f"{scratch}/landing")
+    stream_once(spark, scratch, brands)
+    compact_generations(spark, f"{scratch}/out")
+    assert rows(read_incremental(spark, f"{scratch}/out")) == [("a", "A", 1, -1, R1, "q", "X"), ("b", "A", 3, -1, R1, "q", "X")]
+
+
 def test_hourly_trend_counts_late_rows(spark, scratch):
     t_old = dt.datetime(2025, 1, 31, 22, 0, 2)
     t_new = dt.datetime(2025, 2, 1, 0, 0, 1)
