@@ -18,7 +18,7 @@ from rankscope import functions as fn
 from rankscope.operators import aggregates, filters, pages, products
 from rankscope.operators.ordering import with_ordinal
 from rankscope.operators.sizing import value_list
-from rankscope.plans import dashboard, history, ingest, openings, reports
+from rankscope.plans import daily_summaries, dashboard, history, ingest, openings, reports
 from rankscope.session import configure, work_dir
 from rankscope.sources import geo, geo_requests, positions_store, requests
 from rankscope.sources.tables import TableFolder
@@ -322,6 +322,22 @@ def listing_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return history.listing_gaps(_tables(spark, folder).positions())
 
 
+def _summaries(spark: SparkSession, folder: str) -> str:
+    location = work_dir(spark, "daily-summaries")
+    daily_summaries.refresh(_tables(spark, folder).positions(with_partition=True), location)
+    return location
+
+
+def summarised_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly trend from daily summaries of the stored rows."""
+    return daily_summaries.hourly_trend(spark, _summaries(spark, folder))
+
+
+def summarised_product_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Positions per product and phrase from daily summaries of the stored rows."""
+    return daily_summaries.product_query_position(spark, _summaries(spark, folder))
+
+
 def brand_duels(spark: SparkSession, folder: str) -> DataFrame:
     return history.brand_duels(_tables(spark, folder).positions())
 
