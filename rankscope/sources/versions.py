@@ -29,7 +29,11 @@ def file_system(spark: SparkSession, location: str):
 
 
 def _marked(spark: SparkSession, table: str) -> list[str]:
-    fs, folder = file_system(spark, f"{table}/{VERSIONS}")
+    fs, root = file_system(spark, table)
+    # Some file systems refuse to look below a plain file, which a table may be.
+    if not fs.exists(root) or not fs.getFileStatus(root).isDirectory():
+        return []
+    folder = file_system(spark, f"{table}/{VERSIONS}")[1]
     if not fs.exists(folder):
         return []
     names = (status.getPath().getName() for status in fs.listStatus(folder))
