@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from rankscope.llm.columns import with_results
+
 # The split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -129,11 +131,15 @@ def encode_documents(docs: DataFrame, rank_file: str, text_column: str = "text")
     Null and empty texts get no tokens. Every row stays, repeated rows too;
     input columns with one of the three names are replaced.
     """
-    found = docs.withColumn("_found", BytePairCodec(docs.sparkSession, rank_file).round_trip(F.col(f"`{text_column}`")))
-    ids = F.col("_found.token_ids")
-    return found.withColumns(
-        {"token_ids": ids, "n_tokens": (F.length(ids) / 4).cast("long"), "decoded": F.col("_found.decoded")}
-    ).drop("_found")
+    return with_results(
+        docs,
+        BytePairCodec(docs.sparkSession, rank_file).round_trip(F.col(f"`{text_column}`")),
+        lambda found: {
+            "token_ids": found["token_ids"],
+            "n_tokens": (F.length(found["token_ids"]) / 4).cast("long"),
+            "decoded": found["decoded"],
+        },
+    )
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

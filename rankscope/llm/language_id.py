@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankscope.llm.columns import with_results
 from rankscope.llm.sequences import Lanes, slices
 
 CHARACTERS = 32_000
@@ -239,5 +240,6 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, text_column: str =
                     parts.append(pd.DataFrame({"lang_pred": names, "score": scores}))
             yield pd.concat(parts[1:] or parts, ignore_index=True)
 
-    found = docs.withColumn("_found", identified(F.col(f"`{text_column}`")))
-    return found.withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
+    return with_results(
+        docs, identified(F.col(f"`{text_column}`")), lambda found: {"lang_pred": found["lang_pred"], "score": found["score"]}
+    )

@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankscope.llm.columns import with_results
 from rankscope.llm.sampling import bounded_sample
 from rankscope.llm.sequences import Lanes, slices
 from rankscope.sources.staging import stage_table
@@ -34,7 +35,6 @@ WORD = re.compile(r"\w+")
 # Log-odds from which a word belongs to evidence level 1, 2, ...; below the first it is level 0.
 LEVELS = [1.5, 2.5, 3.5, 4.5]
 TOXIC_LEVEL = 2
-LEXICON_WORDS = 20_000
 # A word that is not in the lexicon itself takes the evidence of its first letters.
 STEM = 5
 LEAST_TEXTS = 4
@@ -271,13 +271,12 @@ def fit_toxicity(
     """Learn from the texts of ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks; rows with a null teach nothing.
 
     Word evidence comes from at most ``most_toxic`` toxic and ``most_clean`` clean
-    texts, the field's few weights from at most ``field_documents`` of these. The lexicon keeps the
-    ``LEXICON_WORDS`` strongest words.
+    texts, the field's few weights from at most ``field_documents`` of these. The lexicon keeps
+    every word of these texts with enough evidence.
     """
     usable = labelled_texts(docs, labels, most_toxic, most_clean)
-    evidence = word_evidence(usable).where(F.col("log_odds") >= LEVELS[0])
-    strongest = evidence.orderBy(F.desc("log_odds"), "word").limit(LEXICON_WORDS).toPandas()
-    levels = dict(zip(strongest.word, np.searchsorted(LEVELS, strongest.log_odds, side="right").tolist()))
+    evidence = word_evidence(usable).where(F.col("log_odds") >= LEVELS[0]).toPandas()
+    levels = dict(zip(evidence.word, np.searchsorted(LEVELS, evidence.log_odds, side="right").tolist()))
     halves = [bounded_sample(usable.where(F.col("toxic") == label), field_documents // 2, ["text"]).toPandas() for label in (0, 1)]
     sample = pd.concat(halves, ignore_index=True)
     return train(levels, sample.text.tolist(), sample.toxic.to_numpy(float))
@@ -301,5 +300,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
                 parts.append(pd.DataFrame({"score": scores, "spans": [[{"start": a, "end": b} for a, b in s] for s in spans]}))
             yield pd.concat(parts[1:] or parts, ignore_index=True)
 
-    found = docs.withColumn("_found", scored(F.col(f"`{text_column}`")))
-    return found.withColumns({"score": F.col("_found.score"), "toxic_spans": F.col("_found.spans")}).drop("_found")
+    return with_results(
+        docs, scored(F.col(f"`{text_column}`")), lambda found: {"score": found["score"], "toxic_spans": found["spans"]}
+    )
