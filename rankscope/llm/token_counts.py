@@ -23,7 +23,6 @@ from pyspark.sql.types import LongType
 # The split pattern of byte-level tokenizer files.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_PIECES = 1 << 18
-LONG_TEXT = 10_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -80,13 +79,13 @@ def token_counter(vocabulary: bytes) -> Callable[[str], int]:
     def short(piece: str) -> int:
         return merged_length(piece.encode(), ranks, letters)
 
-    def unbounded(piece: str) -> int:
+    def piece_length(piece: str) -> int:
         """Long pieces stay out of the cache, whose size then has a bound in bytes too."""
         return short(piece) if len(piece) < 64 else merged_length(piece.encode(), ranks, letters)
 
     def count(text: str) -> int:
         parts = cut(text)
-        return len(parts) - 1 + sum(sum(map(unbounded if len(p) > LONG_TEXT else short, pieces(p))) for p in parts)
+        return len(parts) - 1 + sum(sum(map(piece_length, pieces(p))) for p in parts)
 
     return count
 
