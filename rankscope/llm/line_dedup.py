@@ -6,8 +6,9 @@ it covers. Overlapping windows merge, so a repeated passage of any length from
 three lines on goes as a whole.
 
 Only window fingerprints (a few numbers per line) are grouped and joined. A
-common window is reduced by partial aggregation before it is shuffled, and the
-join that follows is one whose large partitions adaptive execution can split.
+common window is reduced by partial aggregation before it is shuffled. The
+repeated windows are then staged as a table, because adaptive execution can
+split the large partitions of a join only if no side comes straight from an aggregation.
 """
 
 from __future__ import annotations
@@ -15,20 +16,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankscope.llm.columns import others, packed
+from rankscope.sources.staging import stage_table
+
 WINDOW_LINES = 3
 
 
+def trimmed(line: Column) -> Column:
+    """The line without white space at its ends."""
+    return F.trim(line, F.lit(" \t\r\f\v"))
+
+
 def line_windows(text: Column, size: int = WINDOW_LINES) -> Column:
     """Array of (mark, middle, start, end): each run of ``size`` consecutive non-blank lines.
 
-    Lines are compared without surrounding blanks. ``start`` and ``end`` are
+    Lines are compared without surrounding white space, so line ends of one or
+    two characters make no difference. ``start`` and ``end`` are
     0-based line numbers in the text, blank lines included, so a window also
     covers the blank lines between its own. ``mark`` hashes all lines of the
     window and ``middle`` one of them: together they identify it.
     """
     lines = F.transform(
         F.split(text, "\n"),
-        lambda line, at: F.struct(F.when(F.trim(line) != "", F.xxhash64(F.trim(line))).alias("hash"), at.alias("at")),
+        lambda line, at: F.struct(F.when(trimmed(line) != "", F.xxhash64(trimmed(line))).alias("hash"), at.alias("at")),
     )
     full = F.filter(lines, lambda line: line["hash"].isNotNull())
 
@@ -75,30 +85,33 @@ def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     dropped: a text whose every line is a repeat becomes empty. Other columns
     pass unchanged; an input column named ``lines_removed`` is replaced.
     """
-    columns = [c for c in docs.columns if c != "lines_removed"]
+    columns = others(docs, "lines_removed")
     id_, text = F.col(f"`{id_column}`"), F.col(f"`{text_column}`")
     # Two hashes that are never null stand for a row's id and text.
-    keys = {"_key_a": F.xxhash64(id_, text), "_key_b": F.xxhash64(text, id_)}
-    place = F.struct("id", *keys, F.col("w.start").alias("start"))
-    found = docs.select(id_.alias("id"), *[key.alias(name) for name, key in keys.items()], F.explode(line_windows(text)).alias("w"))
+    keys = [F.xxhash64(id_, text).alias("key_a"), F.xxhash64(text, id_).alias("key_b")]
+    rows = docs.select(packed(others(docs, "lines_removed", text_column)).alias("row"), text.alias("text"), *keys)
+    place = F.struct("id", "key_a", "key_b", F.col("w.start").alias("start"))
+    found = docs.select(id_.alias("id"), *keys, F.explode(line_windows(text)).alias("w"))
     found = found.select("w.mark", "w.middle", place.alias("place"), F.col("w.end").alias("end"))
-    repeated = (
+    repeated = stage_table(
         found.groupBy("mark", "middle")
         .agg(F.min("place").alias("first"), F.max("place").alias("last"))
         .where(F.col("first") != F.col("last"))
-        .select("mark", "middle", "first")
+        .select("mark", "middle", "first"),
+        "repeated-windows",
     )
     spans = (
         found.join(repeated, ["mark", "middle"])
         .where(F.col("place") > F.col("first"))
-        .groupBy("place._key_a", "place._key_b")
-        .agg(F.sort_array(F.collect_set(F.struct(F.col("place.start").alias("start"), "end"))).alias("_spans"))
+        .groupBy("place.key_a", "place.key_b")
+        .agg(F.sort_array(F.collect_set(F.struct(F.col("place.start").alias("start"), "end"))).alias("spans"))
     )
-    joined = docs.withColumns(keys).join(spans, list(keys), "left")
-    cleaned = joined.withColumn("_clean", F.when(F.col("_spans").isNotNull(), without_spans(text, F.col("_spans"))).otherwise(text))
-    left = F.when(F.col("_clean") == "", 0).otherwise(F.size(F.split("_clean", "\n")))
-    removed = F.when(F.col("_spans").isNull(), 0).otherwise(F.size(F.split(text, "\n")) - left)
+    joined = rows.join(spans, ["key_a", "key_b"], "left")
+    clean = F.when(F.col("spans").isNotNull(), without_spans(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
+    cleaned = joined.withColumn("clean", clean)
+    left = F.when(F.col("clean") == "", 0).otherwise(F.size(F.split("clean", "\n")))
+    removed = F.when(F.col("spans").isNull(), 0).otherwise(F.size(F.split("text", "\n")) - left)
     return cleaned.select(
-        *[(F.col("_clean").alias(c) if c == text_column else F.col(f"`{c}`")) for c in columns],
+        *[(F.col("clean") if c.lower() == text_column.lower() else F.col("row").getField(c)).alias(c) for c in columns],
         removed.cast("int").alias("lines_removed"),
     )
