@@ -9,8 +9,10 @@ only when all of them are exhausted.
 Each leaf then reads its documents in seeded epochs, every epoch in an order of
 its own. The last epoch is cut where the leaf's budget is met. That cut is one
 number per leaf, found from token sums of narrow bands of the order and a
-running sum within a single band, so no leaf is ever sorted as a whole and
-texts are never shuffled.
+running sum within a single band, so no leaf is ever sorted as a whole. All of
+this reads a staged table of a few numbers per document; texts are read to
+measure them and to return them, and are never shuffled while the leaves'
+plan is small enough to be broadcast.
 """
 
 from __future__ import annotations
@@ -21,7 +23,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankscope.llm.columns import others, packed
+from rankscope.sources.staging import stage_table
+
 BANDS = 4_096
+BROADCAST_LEAVES = 10_000
 ORDER_BITS = 40
 
 
@@ -109,26 +115,30 @@ def mix_sources(
     in the order and are chosen together. An input column named ``epoch`` is replaced.
     """
     spark = docs.sparkSession
-    names = [f"_level{i}" for i in range(len(levels))]
-    kept = [c for c in docs.columns if c != "epoch"]
+    names = [f"level{i}" for i in range(len(levels))]
+    kept = others(docs, "epoch")
     size = tokens if tokens is not None else word_count(F.col(f"`{text_column}`"))
-    placed = docs.select(*[F.col(f"`{c}`") for c in kept], *[c.cast("string").alias(n) for n, c in zip(names, levels.values())])
-    print_ = F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in kept])
+    place = [c.cast("string").alias(n) for n, c in zip(names, levels.values())]
+    place.append(F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in kept]).alias("print"))
+    placed = docs.select(packed(kept).alias("row"), *place)
+    sizes = stage_table(docs.select(*place, size.cast("long").alias("size")), "document-sizes")
 
     def order(epoch: Column) -> Column:
-        return F.pmod(F.xxhash64(print_, epoch), F.lit(1 << ORDER_BITS))
+        return F.pmod(F.xxhash64("print", epoch), F.lit(1 << ORDER_BITS))
+
+    def planned(rows: DataFrame, plan: DataFrame, leaves: int) -> DataFrame:
+        same = [F.col(f"plan.{n}").eqNullSafe(F.col(f"docs.{n}")) for n in names]
+        return rows.alias("docs").join((F.broadcast(plan) if leaves <= BROADCAST_LEAVES else plan).alias("plan"), same)
 
-    totals = placed.groupBy(*names).agg(F.sum(size.cast("long")).alias("tokens")).collect()
+    totals = sizes.groupBy(*names).agg(F.sum("size").alias("tokens")).collect()
     counted = {tuple(row[n] for n in names): row["tokens"] or 0 for row in totals}
     shares = leaf_budgets(float(sum(counted.values()) if budget is None else budget), build_tree(counted, weights, epochs))
     schema = ", ".join(f"{n} string" for n in names) + ", whole int, rest double"
     plan = [(*path, *map(float, divmod(shares.get(path, 0.0), count))) for path, count in counted.items() if count]
     plan = spark.createDataFrame([(*p[:-2], int(p[-2]), p[-1]) for p in plan], schema)
-    same = [F.col(f"plan.{n}").eqNullSafe(F.col(f"docs.{n}")) for n in names]
 
     # Token sums of narrow bands of the last epoch's order, then a running sum within the band where the budget ends.
-    drawn = placed.withColumn("size", size.cast("long")).alias("docs").join(plan.alias("plan"), same)
-    drawn = drawn.where("rest > 0").select(
+    drawn = planned(sizes, plan, len(totals)).where("rest > 0").select(
         *[F.col(f"docs.{n}").alias(n) for n in names], "rest", "size", order(F.col("whole")).alias("at")
     )
     drawn = drawn.withColumn("band", F.shiftright("at", ORDER_BITS - BANDS.bit_length() + 1))
@@ -156,9 +166,8 @@ def mix_sources(
     cut = spark.createDataFrame(rows, schema.replace("rest double", "last long"))
     partly = F.when(order(F.col("whole")) <= F.col("last"), F.col("whole") + 1).otherwise(F.col("whole"))
     return (
-        placed.alias("docs")
-        .join(F.broadcast(cut).alias("plan") if len(rows) <= 10_000 else cut.alias("plan"), same)
-        .withColumn("_epochs", partly)
-        .where("_epochs > 0")
-        .select(*[F.col(f"docs.`{c}`").alias(c) for c in kept], F.explode(F.sequence(F.lit(0), F.col("_epochs") - 1)).alias("epoch"))
+        planned(placed, cut, len(rows))
+        .withColumn("epochs", partly)
+        .where("epochs > 0")
+        .select(*[F.col("row").getField(c).alias(c) for c in kept], F.explode(F.sequence(F.lit(0), F.col("epochs") - 1)).alias("epoch"))
     )
