@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankscope.llm.columns import others, packed
 from rankscope.llm.sampling import bounded_sample
 from rankscope.llm.sequences import Lanes, slices
 from rankscope.sources.staging import stage_table
@@ -92,9 +93,23 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(counted, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def frequent_words(counts: DataFrame, most: int = FREQUENT_WORDS) -> pd.DataFrame:
+    """At most ``most`` words with the highest counts, most frequent first.
+
+    A histogram over bands of counts tells from which count on the words are
+    few enough, so only these words leave the executors. A band is taken whole or not at all.
+    """
+    band = F.floor(F.log2("count") * 64)
+    bands = counts.groupBy(band.alias("band")).agg(F.count("*").alias("words")).toPandas().sort_values("band", ascending=False)
+    taken = bands.band[bands.words.cumsum() <= most]
+    if taken.empty:
+        return pd.DataFrame({"word": pd.Series(dtype=object), "count": pd.Series(dtype=np.int64)})
+    return counts.where(band >= int(taken.min())).toPandas().sort_values(["count", "word"], ascending=[False, True], ignore_index=True)
+
+
 def build_vocabulary(counts: DataFrame, ends: int) -> Vocabulary:
     """The bounded part of the counts: frequent words, class sizes and totals."""
-    top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).toPandas()
+    top = frequent_words(counts)
     words = [bytes(w) for w in top.word]
     symbols = np.array([i if i < SYMBOL_WORDS else class_of(w) for i, w in enumerate(words)], np.int64)
 
@@ -249,7 +264,7 @@ def sweep(training: DataFrame, model: HiddenMarkovModel) -> HiddenMarkovModel:
 
 
 def score_texts(docs: DataFrame, training: str, text_column: str = "text", sweeps: int = SWEEPS) -> DataFrame:
-    """``docs`` with the columns below, learnt from the rows where the SQL condition ``training`` holds.
+    """``docs`` without the text column and with the columns below, learnt from the rows where the SQL condition ``training`` holds.
 
     * ``n_tokens``: words and one end; ``n_known``: those seen in training
     * ``train_tokens``: number of training tokens
@@ -263,9 +278,10 @@ def score_texts(docs: DataFrame, training: str, text_column: str = "text", sweep
     """
     spark = docs.sparkSession
     names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    columns = [c for c in docs.columns if c not in names and c != text_column]
-    marked = docs.withColumns({"_train": F.coalesce(F.expr(training), F.lit(False)), "text": F.col(f"`{text_column}`")})
-    learnt = marked.where("_train").select("text")
+    columns = others(docs, *names, text_column)
+    training_row = F.coalesce(F.expr(training), F.lit(False)).alias("train")
+    marked = docs.select(packed(columns).alias("row"), training_row, F.col(f"`{text_column}`").alias("text"))
+    learnt = marked.where("train").select("text")
     counts = stage_table(count_words(learnt), "word-counts")
     vocabulary = build_vocabulary(counts, learnt.count())
     shared = spark.sparkContext.broadcast(vocabulary)
@@ -279,13 +295,12 @@ def score_texts(docs: DataFrame, training: str, text_column: str = "text", sweep
             table["times"] = [list(o.values()) for o in table.others]
             yield table.drop(columns="others")
 
-    kept = F.struct(*[F.col(f"`{c}`") for c in columns]) if columns else F.struct(F.lit(1).alias("_"))
-    texts = marked.select(kept.alias("row"), "_train", F.monotonically_increasing_id().alias("at"), read("text").alias("r"))
-    texts = stage_table(texts.select("row", "_train", "at", "r.*"), "symbols")
+    texts = marked.select("row", "train", F.monotonically_increasing_id().alias("at"), read("text").alias("r"))
+    texts = stage_table(texts.select("row", "train", "at", "r.*"), "symbols")
 
-    model = first_model(bounded_sample(texts.where("_train").select("symbols"), FIRST_DOCUMENTS, ["symbols"]).toPandas().symbols)
+    model = first_model(bounded_sample(texts.where("train").select("symbols"), FIRST_DOCUMENTS, ["symbols"]).toPandas().symbols)
     for _ in range(sweeps):
-        model = sweep(texts.where("_train"), model)
+        model = sweep(texts.where("train"), model)
     trained = spark.sparkContext.broadcast(model)
 
     rare = texts.select("at", F.explode(F.arrays_zip("words", "times")).alias("w")).select("at", "w.words", "w.times")
@@ -310,7 +325,7 @@ def score_texts(docs: DataFrame, training: str, text_column: str = "text", sweep
     scored = texts.select("row", "at", "n_tokens", "weight", "inside", "known", likelihood("symbols").alias("hidden"))
     extra = F.coalesce("rare_weight", F.lit(0.0))
     return scored.join(rare, "at", "left").select(
-        *[F.col(f"row.`{c}`").alias(c) for c in columns],
+        *[F.col("row").getField(c).alias(c) for c in columns],
         "n_tokens",
         (F.col("known") + F.coalesce("rare_known", F.lit(0))).cast("long").alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
