@@ -60,7 +60,8 @@ def compare_groups(rows: DataFrame, alike: Callable[[pd.Series], np.ndarray], bl
     linked with whom. ``links`` is the weight of the linked members found in
     one task, so a node's rows add up to all it is linked with in the group.
     """
-    sizes = rows.groupBy("group").agg(F.count("*").alias("members")).where("members > 1")
+    # Staged, because adaptive execution splits a join's large partitions only if no side comes straight from an aggregation.
+    sizes = stage_table(rows.groupBy("group").agg(F.count("*").alias("members")).where("members > 1"), "group-sizes")
     placed = (
         rows.join(sizes, "group")
         .withColumn("blocks", F.ceil(F.col("members") / block_rows).cast("int"))

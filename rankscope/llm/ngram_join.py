@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankscope.llm.columns import others, packed
 from rankscope.llm.linking import compare_groups, link_classes
 from rankscope.llm.sequences import slices
 from rankscope.sources.staging import stage_table
@@ -113,7 +114,7 @@ def join_similar_texts(
     other id. Rows equal in id and text are one document stored twice: both are
     kept or neither is. With ``merge_rows`` they are returned as one row. Other columns pass unchanged; input columns with one of the three names are replaced.
     """
-    columns = [c for c in docs.columns if c not in ("n_links", "class_id", "kept")]
+    columns = others(docs, "n_links", "class_id", "kept")
 
     @F.pandas_udf("mark binary, signature binary")
     def sketched(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -136,9 +137,15 @@ def join_similar_texts(
 
     id_, text = F.col(f"`{id_column}`"), F.col(f"`{text_column}`")
     # Two hashes that are never null stand for a row's id and text.
-    keys = {"_key_a": F.xxhash64(id_, text), "_key_b": F.xxhash64(text, id_)}
-    keyed = docs.withColumns(keys)
-    sketches = stage_table(keyed.select(*keys, id_.alias("id"), sketched(text).alias("s")).select(*keys, "id", "s.*"), "sketches")
+    keys = ["key_a", "key_b"]
+    keyed = docs.select(
+        packed(others(docs, "n_links", "class_id", "kept", text_column)).alias("row"),
+        id_.alias("id"),
+        text.alias("text"),
+        F.xxhash64(id_, text).alias("key_a"),
+        F.xxhash64(text, id_).alias("key_b"),
+    )
+    sketches = stage_table(keyed.select(*keys, "id", sketched("text").alias("s")).select(*keys, "id", "s.*"), "sketches")
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", *keys))
     classes = (
         sketches.where("mark is not null")
@@ -156,8 +163,8 @@ def join_similar_texts(
     candidates = compare_groups(met, lambda payload: same_share(payload, least))
 
     def with_shingles(members: DataFrame) -> DataFrame:
-        wanted = members.select("first._key_a", "first._key_b", F.struct("group", "node", "weight").alias("member"))
-        found = keyed.select(*keys, text.alias("text")).join(wanted, list(keys))
+        wanted = members.select("first.key_a", "first.key_b", F.struct("group", "node", "weight").alias("member"))
+        found = keyed.select(*keys, "text").join(wanted, keys)
         found = found.groupBy(*keys).agg(F.first("member").alias("member"), F.first("text").alias("text"))
         return stage_table(found.select("member.*", shingled("text").alias("payload")), "shingles")
 
@@ -167,16 +174,16 @@ def join_similar_texts(
         .join(linked, "mark")
         .select(
             *keys,
-            F.col("n_links").alias("_links"),
-            F.col("group_first.id").alias("_class"),
-            (F.col("group_first._key_a") == F.col("_key_a")).alias("_kept"),
+            "n_links",
+            F.col("group_first.id").alias("class_id"),
+            (F.col("group_first.key_a") == F.col("key_a")).alias("kept"),
         )
     )
     # Merged before the join, which deals rows by the same keys: texts are shuffled no more often than without it.
-    rows = keyed.dropDuplicates(list(keys)) if merge_rows else keyed
-    return rows.join(results, list(keys), "left").select(
-        *[F.col(f"`{c}`") for c in columns],
-        F.coalesce("_links", F.lit(0)).cast("long").alias("n_links"),
-        F.when(F.col("_links").isNull(), id_).otherwise(F.col("_class")).alias("class_id"),
-        F.coalesce("_kept", F.lit(True)).alias("kept"),
+    rows = keyed.dropDuplicates(keys) if merge_rows else keyed
+    return rows.join(results, keys, "left").select(
+        *[(F.col("text") if c.lower() == text_column.lower() else F.col("row").getField(c)).alias(c) for c in columns],
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        F.when(F.col("n_links").isNull(), F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
+        F.coalesce("kept", F.lit(True)).alias("kept"),
     )
