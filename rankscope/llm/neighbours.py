@@ -137,16 +137,18 @@ def nearest_vectors(
         return pd.Series(list(route((matrix(vectors) - middle) / scale, weights, probes).astype(np.int32)))
 
     filed = stage_table(good.withColumn("parts", routed("vector")), "filed-vectors")
-    # Each partition is dealt into blocks, and its queries into blocks too: a task holds one of each.
-    sizes = filed.groupBy(F.col("parts")[0].alias("part")).agg(F.count("*").alias("rows"))
-    sizes = sizes.select("part", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int").alias("blocks"))
-    query_blocks = max(1, -(-filed.where("query").count() // BLOCK_ROWS))
+    # Each partition is dealt into blocks, and the queries that visit it into blocks too: a task holds one of each.
+    # A vector is copied only as often as its own partition has blocks of queries.
+    blocks = F.ceil(F.count("*") / BLOCK_ROWS).cast("int")
+    held = filed.groupBy(F.col("parts")[0].alias("part")).agg(blocks.alias("blocks"))
+    visits = filed.where("query").select(F.explode("parts").alias("part")).groupBy("part").agg(blocks.alias("query_blocks"))
+    sizes = F.broadcast(held.join(visits, "part"))  # one row per partition: MOST_PARTITIONS at most
     filed = filed.withColumn("deal", F.xxhash64("id"))
     targets = filed.withColumn("part", F.col("parts")[0]).join(sizes, "part").withColumn("block", F.pmod("deal", "blocks").cast("int"))
-    targets = targets.withColumns({"asks": F.lit(False), "queries": F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))})
+    targets = targets.withColumns({"asks": F.lit(False), "queries": F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1))})
     asked = filed.where("query").withColumn("part", F.explode("parts")).join(sizes, "part")
     asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    asked = asked.withColumns({"asks": F.lit(True), "queries": F.pmod("deal", F.lit(query_blocks)).cast("int")})
+    asked = asked.withColumns({"asks": F.lit(True), "queries": F.pmod("deal", "query_blocks").cast("int")})
     tasks = targets.unionByName(asked).select(F.xxhash64("part", "block", "queries").alias("task"), "id", "vector", "asks")
 
     def ranked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

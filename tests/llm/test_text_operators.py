@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_near_duplicates, drop_repeated_lines
 from rankscope.llm.byte_pairs import SPLIT_PATTERN, encode_documents, load_encoding, safe_chunks, tokenizer_path
-from rankscope.llm.hidden_markov import score_texts, words_of
+from rankscope.llm.hidden_markov import frequent_words, score_texts, words_of
 from rankscope.llm.language_id import identify_languages, language_samples
 from rankscope.llm.line_dedup import dedup_lines
 from rankscope.llm.mixing import Node, leaf_budgets, mix_sources, share_out
@@ -217,3 +217,34 @@ def test_language_model_scores(spark):
         assert found[i][3] == pytest.approx(base)
     held_out = range(150, 200)
     assert sum(found[i][4] for i in held_out) > sum(found[i][3] for i in held_out)
+
+
+def test_other_columns_come_back_whatever_their_names(spark):
+    names = ["row", "found", "key_a", "spans", "clean", "level0", "epochs", "print", "size", "text", "at", "train", "id", "mark", "words"]
+    texts = ["a b c d e f", "x\ny\nz", None, "x\ny\nz\nw"]
+    columns = ["doc_id long", "body string", *(f"`{n}` string" for n in names)]
+    table = spark.createDataFrame([(i, t, *(f"{n}{i}" for n in names)) for i, t in enumerate(texts)], ", ".join(columns))
+    learnt = spark.createDataFrame([(0, "ab ba", "aa", 1), (1, "cd dc", "bb", 0)], "doc_id long, text string, lang string, toxic int")
+    results = [
+        dedup_lines(table, text_column="body"),
+        encode_documents(table, tokenizer_path("byte_bpe_multi_50k.tiktoken"), text_column="body"),
+        count_tokens(table, tokenizer_path("byte_bpe_50k.json"), text_column="body"),
+        score_toxicity(table, fit_toxicity(learnt, learnt), text_column="body"),
+        join_similar_texts(table, text_column="body"),
+        mix_sources(table, {"lang": F.lit("aa")}, {}, epochs=1, text_column="body"),
+        identify_languages(table, learnt, text_column="body"),
+        score_texts(table, "doc_id < 2", text_column="body"),
+    ]
+    for result in results:
+        assert sorted(tuple(r[n] for n in names) for r in result.collect()) == [tuple(f"{n}{i}" for n in names) for i in range(4)]
+    assert [by_id(result, "body") for result in results[1:7]] == [dict(enumerate(texts))] * 6
+
+
+def test_line_ends_of_two_characters_make_no_difference(spark):
+    assert by_id(dedup_lines(docs(spark, ["a\nb\nc", "a\r\nb\r\nc\r\nd"])), "text") == {0: "a\nb\nc", 1: "d"}
+
+
+def test_frequent_words_are_few_and_the_most_frequent(spark):
+    counts = spark.createDataFrame([(f"w{i}".encode(), 1 + i // 3) for i in range(30)], "word binary, count long")
+    assert frequent_words(counts, 7)["count"].tolist() == [10] * 3 + [9] * 3
+    assert len(frequent_words(counts, 2)) == 0 and len(frequent_words(counts, 30)) == 30

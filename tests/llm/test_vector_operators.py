@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,3 +59,18 @@ def test_few_rows_and_none(spark, vectors):
     assert link_embeddings(table(spark, vectors[:0])).count() == len(ODD)
     assert nearest_vectors(table(spark, vectors[:1]), F.lit(True)).count() == 0
     assert nearest_vectors(table(spark, vectors[:3]), F.lit(True)).count() == 6
+
+
+def test_routing_through_many_partitions_reaches_the_recall(spark):
+    chance = np.random.default_rng(8)
+    centres = chance.normal(size=(60, 12)) * 2
+    points = (centres[chance.integers(0, 60, 20_000)] + chance.normal(size=(20_000, 12))).astype(np.float32)
+    stored = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(len(points)), "embedding": list(points)}), "vec_id long, embedding array<float>")
+    found = nearest_vectors(stored, F.col("vec_id") % 100 == 0).toPandas().groupby("query_id").vec_id.agg(set)
+    exact = points.astype(float)
+    hits = 0
+    for query in range(0, len(points), 100):
+        away = ((exact - exact[query]) ** 2).sum(1)
+        away[query] = np.inf
+        hits += len(found[query] & set(np.argsort(away, kind="stable")[:10].tolist()))
+    assert hits >= 0.9 * 10 * 200
