@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from types import SimpleNamespace
 
+import pandas as pd
 from helpers import rows, sorted_rows
 from rankscope import schemas
 from rankscope.plans.reports import listing_churn
-from rankscope.streaming.churn_stream import PROVIDER, read_listing_changes, start_listing_changes
+from rankscope.streaming.churn_stream import PROVIDER, ListingChanges, read_listing_changes, start_listing_changes
 
 START = dt.datetime(2025, 3, 30, 0, 30, 1, 123457)  # clocks change during this night in many zones
 
@@ -50,3 +52,31 @@ def test_changes_equal_a_full_recompute(spark, scratch):
     wanted = rows(listing_churn(stored(spark, made)))
     assert wanted and rows(found) == wanted
     assert spark.conf.get(PROVIDER) == before
+
+
+class Store:
+    """The part of a state handle that is used here, with a count of the map's reads and writes."""
+
+    def __init__(self):
+        self.held, self.calls = {}, 0
+
+    def getValueState(self, name, schema):
+        return SimpleNamespace(exists=lambda: name in self.held, get=lambda: self.held[name], update=lambda v: self.held.update({name: v}))
+
+    def getMapState(self, name, key, value):
+        return SimpleNamespace(getValue=lambda k: self._counted(k), updateValue=lambda k, v: self._counted(k, v))
+
+    def _counted(self, key, value=None):
+        self.calls += 1
+        if value is not None:
+            self.held[key] = value
+        return self.held[key]
+
+
+def test_state_is_read_and_written_per_day_not_per_run():
+    store, job = Store(), ListingChanges()
+    job.init(store)
+    hours = pd.DataFrame([{"day": d, "micros": h, "product": f"B {h % 3}"} for d in range(2) for h in range(24)])
+    found = pd.concat(job.handleInputRows(("X", "q"), iter([hours]), None))
+    assert len(found) == 47 and store.calls <= 4
+    assert list(found["entered"].iloc[0]) == ["B 1"] and list(found["left"].iloc[0]) == ["B 0"]
