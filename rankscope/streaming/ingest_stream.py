@@ -80,7 +80,8 @@ class RunRecompute:
 
         pages = spark.read.schema(_STAGED).parquet(paths["staging"])
         touched = pages.where(F.col(BATCH_COLUMN) == batch_id).select(RUN_COLUMN, BATCH_COLUMN).distinct()
-        landed = pages.join(touched, RUN_COLUMN, "left_semi").select(*schemas.RAW_PAGE_COLUMNS)
+        # One row per run that got pages: small enough to send to all tasks, while the pages stay where they are read.
+        landed = pages.join(F.broadcast(touched), RUN_COLUMN, "left_semi").select(*schemas.RAW_PAGE_COLUMNS)
         rows = collect_positions(landed, self.tracked_brands, self.max_page).withColumns(
             {RUN_COLUMN: run_key(F.col("created_at")), BATCH_COLUMN: F.lit(batch_id).cast("long")}
         )

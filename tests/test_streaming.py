@@ -91,3 +91,21 @@ def test_hourly_trend_counts_late_rows(spark, scratch):
     want = rows(reports.hourly_trend_report(everything).select("hour", "impressions", "avg_price"))
     assert got == want
     assert (dt.datetime(2025, 1, 31, 22), 2, 50) in got and (None, 1, None) in got
+
+
+def test_pages_landed_before_are_not_shuffled_to_find_their_runs(spark, scratch, monkeypatch):
+    plans = []
+
+    def collect(landed, *rest):
+        plans.append(landed._jdf.queryExecution().sparkPlan().toString())
+        return P.collect_positions(landed, *rest)
+
+    monkeypatch.setattr(ingest_stream, "collect_positions", collect)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pages = raw_pages(spark, [{"city": "X", "query": "q", "page": 1, "status": 200, "body": {"products": []}}])
+        RunRecompute(scratch, one_column(spark, "brand", ["B"]))(pages, 0)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
