@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rankscope.functions import day_label, day_of, product_label, ratio, round_mean_to_int, round_to_int
 from rankscope.operators.aggregates import mean_of_running, running_means
+from rankscope.operators.numbering import NUMBER, numbered_keys
 from rankscope.sources.staging import stage_table
 
 _SUMS = ["rows", "pos_sum", "pos_count", "price_sum", "price_count"]
@@ -85,10 +86,15 @@ def view_days(sums: DataFrame, shown: DataFrame) -> DataFrame:
 
 
 def view_products(sums: DataFrame, shown: DataFrame) -> DataFrame:
-    """Per view, product and phrase: the rounded mean of the running daily mean positions."""
-    found = per_view(fewer_keys(sums, "product", "query"), shown, "product", "query", "day")
-    keys = ["opened_at", "product", "query"]
-    return mean_of_running(running_means(found, keys), keys).select(*keys, round_mean_to_int("avg_running").alias("avg_position"))
+    """Per view, product and phrase: the rounded mean of the running daily mean positions.
+
+    Every view has a row per product, phrase and day on the way, so a number stands for product and phrase until the end.
+    """
+    number, names = numbered_keys(sums, "product", "query")
+    found = per_view(fewer_keys(sums.withColumn(NUMBER, number), NUMBER), shown, NUMBER, "day")
+    keys = ["opened_at", NUMBER]
+    means = mean_of_running(running_means(found, keys), keys).select(*keys, round_mean_to_int("avg_running").alias("avg_position"))
+    return means.join(names, NUMBER).select("opened_at", "product", "query", "avg_position")
 
 
 def dashboard_report(positions: DataFrame, views: DataFrame, target: str) -> DataFrame:

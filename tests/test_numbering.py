@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rankscope import schemas
 from rankscope.operators import numbering
-from rankscope.plans import reports
+from rankscope.plans import dashboard, reports
 
 
 def plan_lines(df, word):
@@ -26,3 +26,10 @@ def test_keys_that_share_a_hash_are_hashed_anew(spark, monkeypatch):
 def test_listing_sets_hold_numbers(spark):
     found = plan_lines(reports.listing_churn(spark.createDataFrame([], schemas.POSITIONS)), "collect_set")
     assert found and all("xxhash64" in line for line in found)
+
+
+def test_products_of_a_view_are_summed_by_number(spark):
+    sums = dashboard.daily_sums(spark.createDataFrame([], schemas.POSITIONS))
+    shown = spark.createDataFrame([], "opened_at timestamp_ntz, chosen array<string>, day date")
+    found = plan_lines(dashboard.view_products(sums, shown), "Window [")
+    assert found and not any("product" in line or "query" in line for line in found)
