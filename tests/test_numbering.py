@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
 from helpers import rows
 from pyspark.sql import functions as F
 
 from rankscope import schemas
 from rankscope.operators import numbering
-from rankscope.plans import dashboard, reports
+from rankscope.plans import dashboard, maintenance, reports
+from rankscope.sources import positions_store
 
 
 def plan_lines(df, word):
@@ -33,3 +37,27 @@ def test_products_of_a_view_are_summed_by_number(spark):
     shown = spark.createDataFrame([], "opened_at timestamp_ntz, chosen array<string>, day date")
     found = plan_lines(dashboard.view_products(sums, shown), "Window [")
     assert found and not any("product" in line or "query" in line for line in found)
+
+
+@pytest.mark.parametrize("most", [0, 3, 100])
+def test_short_rows_get_their_texts_back(spark, monkeypatch, most):
+    monkeypatch.setattr(numbering, "MOST_KEYS", most)
+    names = [("a", None), (None, "a"), ("a", "a"), ("a", None), (None, None)]
+    df = spark.createDataFrame([(*pair, "x", i) for i, pair in enumerate(names)], "p string, q string, r string, n int")
+    short, with_texts = numbering.short_rows(df, pair=["p", "q"], single=["r"])
+    assert short.columns == ["n", "pair", "single"] and short.select("pair").distinct().count() == 4
+    assert rows(with_texts(short).select(*df.columns)) == rows(df)
+
+
+@pytest.mark.parametrize("step", ["import"])
+def test_stored_rows_are_dealt_without_their_titles(spark, step):
+    row = ("title", "brand", 1, 2, dt.datetime(2025, 10, 17, 22), "phrase", "city")
+    stored = spark.createDataFrame([row], schemas.POSITIONS)
+    if step == "import":
+        dealt = positions_store.clustered_history(stored)
+    else:
+        dealt = maintenance.without_copies(positions_store.with_layout(stored))
+    assert rows(dealt.select(*schemas.POSITION_COLUMNS)) == [row]
+    plan = dealt._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("RepartitionByExpression") :].splitlines()[1]
+    assert "xxhash64" in below and "name" not in below.split("xxhash64")[0]
