@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankscope import schemas
+from rankscope.operators.numbering import short_rows
 from rankscope.sources.positions_store import scan_positions
 from rankscope.sources.tables import COLLECTED, MERGED, PARTITION_COLUMN, RUN_COLUMN, read_stored
 from rankscope.sources.versions import current_location, file_names, new_version, switch
@@ -15,13 +16,16 @@ def without_copies(stored: DataFrame) -> DataFrame:
     """One row of each group equal in all seven stored columns, in the merged partition of its day.
 
     Rows are dealt by day, run and listing; copies agree in these, so the same
-    shuffle brings copies together and keeps each day in a few files. A copy
+    shuffle brings copies together and keeps each day in a few files. Numbers
+    stand for the texts meanwhile. A copy
     that was imported or appended stays before one that the ingest may replace.
     """
-    listing = [PARTITION_COLUMN, "created_at", "city", "query"]
-    rows = stored.select(*schemas.POSITION_COLUMNS, PARTITION_COLUMN, F.coalesce(F.col(RUN_COLUMN).startswith(COLLECTED), F.lit(False)).alias("owned"))
-    distinct = rows.repartitionByRange(*listing).groupBy(*schemas.POSITION_COLUMNS, PARTITION_COLUMN).agg(F.min("owned").alias("owned"))
-    return distinct.withColumn(RUN_COLUMN, F.when(F.col("owned"), COLLECTED + MERGED).otherwise(MERGED)).drop("owned")
+    stored, with_texts = short_rows(stored, **schemas.POSITION_TEXTS)
+    compared = [c for c in stored.columns if c != RUN_COLUMN]
+    rows = stored.select(*compared, F.coalesce(F.col(RUN_COLUMN).startswith(COLLECTED), F.lit(False)).alias("owned"))
+    distinct = rows.repartitionByRange(PARTITION_COLUMN, "created_at", "listing").groupBy(*compared).agg(F.min("owned").alias("owned"))
+    cleaned = with_texts(distinct).select(*schemas.POSITION_COLUMNS, PARTITION_COLUMN, "owned")
+    return cleaned.withColumn(RUN_COLUMN, F.when(F.col("owned"), COLLECTED + MERGED).otherwise(MERGED)).drop("owned")
 
 
 def compact_history(spark: SparkSession, table: str) -> DataFrame:

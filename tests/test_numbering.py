@@ -49,7 +49,7 @@ def test_short_rows_get_their_texts_back(spark, monkeypatch, most):
     assert rows(with_texts(short).select(*df.columns)) == rows(df)
 
 
-@pytest.mark.parametrize("step", ["import"])
+@pytest.mark.parametrize("step", ["import", "compaction"])
 def test_stored_rows_are_dealt_without_their_titles(spark, step):
     row = ("title", "brand", 1, 2, dt.datetime(2025, 10, 17, 22), "phrase", "city")
     stored = spark.createDataFrame([row], schemas.POSITIONS)
