@@ -17,6 +17,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,11 +28,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from rankscope.llm.columns import with_results
+from rankscope.llm.sequences import slices
 
 # The split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 LONG_TEXT = 50_000
+# Characters, or bytes of ids, that are handled at a time, so that memory doesn't grow with the length of a batch's texts.
+HANDLED = 1_000_000
 _BOUNDARY = re.compile(r"(?<=\S)(?=\s)")
 
 
@@ -54,6 +58,12 @@ def safe_chunks(text: str, size: int = LONG_TEXT) -> Iterator[str]:
     yield text[start:]
 
 
+def portions(values: pd.Series, size: int = HANDLED) -> Iterator[pd.Series]:
+    """Consecutive parts of a batch of texts or binaries, each about ``size`` long in all."""
+    for part in slices(values.str.len().fillna(0).to_numpy(np.int64) + 1, size):
+        yield values.iloc[part]
+
+
 def pack(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
     return np.array(ids, "<u4").tobytes()
@@ -93,7 +103,7 @@ class BytePairCodec:
         @F.pandas_udf(BinaryType())
         def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             encoding, matcher = load_encoding(ranks.value, pattern), regex.compile(pattern)
-            for texts in batches:
+            for texts in chain.from_iterable(map(portions, batches)):
                 yield pd.Series([pack(encode_text(encoding, matcher, t or "")) for t in texts], dtype=object)
 
         return packed(text)
@@ -105,7 +115,7 @@ class BytePairCodec:
         @F.pandas_udf(BinaryType())
         def raw(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             encoding = load_encoding(ranks.value, pattern)
-            for packed in batches:
+            for packed in chain.from_iterable(map(portions, batches)):
                 yield pd.Series([None if p is None else encoding.decode_bytes(unpack(p)) for p in packed], dtype=object)
 
         return raw(ids)
@@ -117,7 +127,7 @@ class BytePairCodec:
         @F.pandas_udf("token_ids binary, decoded binary")
         def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             encoding, matcher = load_encoding(ranks.value, pattern), regex.compile(pattern)
-            for texts in batches:
+            for texts in chain.from_iterable(map(portions, batches)):
                 packed = [pack(encode_text(encoding, matcher, t or "")) for t in texts]
                 decoded = [encoding.decode_bytes(unpack(p)) for p in packed]
                 yield pd.DataFrame({"token_ids": packed, "decoded": decoded}, dtype=object)
