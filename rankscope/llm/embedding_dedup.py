@@ -143,12 +143,13 @@ def link_embeddings(
             parts = [cells_of(points[at : at + 1_000], *shared.value) for at in range(0, len(points), 1_000)]
             yield pd.Series(list(np.concatenate(parts)))
 
-    met = classes.select(F.explode(filed("unit")).alias("group"), "node", F.lit(1).alias("weight"), F.col("unit").alias("payload"))
+    met = classes.select(F.explode(filed("unit")).alias("group"), "node", F.lit(1).alias("weight"))
+    units = classes.select("node", F.col("unit").alias("payload"))
     # Rounding may put a pair just under the threshold in one product and on it in another; the exact comparison decides.
-    candidates = compare_groups(met, lambda payload: cosine_at_least(payload, threshold - 1e-9))
+    candidates = compare_groups(met, lambda payload: cosine_at_least(payload, threshold - 1e-9), units)
 
     def with_vectors(members: DataFrame) -> DataFrame:
-        return members.join(classes.select("node", F.col("unit").alias("payload")), "node")
+        return members.join(units, "node")
 
     linked = link_classes(classes.drop("unit"), candidates, with_vectors, lambda payload: cosine_at_least(payload, threshold))
     found = marked.select("id", "mark").join(linked, "mark").select("id", "n_links", F.col("group_first.id").alias("component_id"))

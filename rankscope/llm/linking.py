@@ -52,19 +52,25 @@ def smallest_reachable(linked: np.ndarray) -> np.ndarray:
         reach = nearer
 
 
-def compare_groups(rows: DataFrame, alike: Callable[[pd.Series], np.ndarray], block_rows: int = BLOCK_ROWS) -> DataFrame:
+def compare_groups(
+    rows: DataFrame, alike: Callable[[pd.Series], np.ndarray], payloads: DataFrame | None = None, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """(node, root, links) for the members of each group that are linked with another member.
 
     ``rows`` has ``group``, ``node`` (a long, once per group), ``weight`` and
-    ``payload``. ``alike`` takes payloads and returns the matrix of who is
+    ``payload``. Payloads that stand apart in ``payloads`` (``node``, ``payload``)
+    are only moved for members of groups that have two or more; use this when
+    most rows are alone in their group. ``alike`` takes payloads and returns the matrix of who is
     linked with whom. ``links`` is the weight of the linked members found in
     one task, so a node's rows add up to all it is linked with in the group.
     """
     # Staged, because adaptive execution splits a join's large partitions only if no side comes straight from an aggregation.
     sizes = stage_table(rows.groupBy("group").agg(F.count("*").alias("members")).where("members > 1"), "group-sizes")
+    members = rows.join(sizes, "group")
+    if payloads is not None:
+        members = members.join(payloads, "node")
     placed = (
-        rows.join(sizes, "group")
-        .withColumn("blocks", F.ceil(F.col("members") / block_rows).cast("int"))
+        members.withColumn("blocks", F.ceil(F.col("members") / block_rows).cast("int"))
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(

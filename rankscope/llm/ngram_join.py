@@ -28,6 +28,7 @@ THRESHOLD = 0.8
 TREES = 12
 DEPTH = 8
 TARGET_RECALL = 0.99
+FILTER_BITS = 1 << 24
 
 
 def prefix_depth(threshold: float, recall: float, trees: int = TREES, depth: int = DEPTH) -> int:
@@ -94,6 +95,22 @@ def jaccard_at_least(payload: pd.Series, least: float) -> np.ndarray:
     return linked | linked.T
 
 
+def likely_rows(rows: DataFrame, wanted: DataFrame, key: str, size: int = FILTER_BITS) -> DataFrame:
+    """The ``rows`` whose ``key``, a hash, is in ``wanted``, and a small share of the others.
+
+    Each task gets a bitmap of the wanted hashes modulo ``size``, which has the
+    same length however many there are. Before a join, this saves shuffling the
+    texts of most rows that have no partner.
+    """
+    place = F.pmod(F.col(key), F.lit(size))
+    marks = wanted.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+    bitmap = marks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, (at % 8).cast("int")) == 1
+    return rows.join(F.broadcast(bitmap), (F.bitmap_bucket_number(place) == F.col("bucket")) & marked, "left_semi")
+
+
 def join_similar_texts(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -156,15 +173,15 @@ def join_similar_texts(
     classes = stage_table(classes, "text-classes")
 
     depth = prefix_depth(threshold, recall)
-    nodes = [F.struct(F.lit(t).alias("tree"), F.substring("signature", 1 + 4 * DEPTH * t, 4 * depth).alias("prefix")) for t in range(TREES)]
-    met = classes.select(F.explode(F.array(*nodes)).alias("group"), "node", F.lit(1).alias("weight"), F.col("signature").alias("payload"))
+    prefixes = [F.xxhash64(F.lit(t), F.substring("signature", 1 + 4 * DEPTH * t, 4 * depth)) for t in range(TREES)]
+    met = classes.select(F.explode(F.array(*prefixes)).alias("group"), "node", F.lit(1).alias("weight"))
     # The hashes estimate the similarity; three standard errors of leeway keep true pairs.
     least = threshold - 3 * (threshold * (1 - threshold) / (TREES * DEPTH)) ** 0.5
-    candidates = compare_groups(met, lambda payload: same_share(payload, least))
+    candidates = compare_groups(met, lambda payload: same_share(payload, least), classes.select("node", F.col("signature").alias("payload")))
 
     def with_shingles(members: DataFrame) -> DataFrame:
-        wanted = members.select("first.key_a", "first.key_b", F.struct("group", "node", "weight").alias("member"))
-        found = keyed.select(*keys, "text").join(wanted, keys)
+        wanted = stage_table(members.select("first.key_a", "first.key_b", F.struct("group", "node", "weight").alias("member")), "compared")
+        found = likely_rows(keyed.select(*keys, "text"), wanted, "key_a").join(wanted, keys)
         found = found.groupBy(*keys).agg(F.first("member").alias("member"), F.first("text").alias("text"))
         return stage_table(found.select("member.*", shingled("text").alias("payload")), "shingles")
 

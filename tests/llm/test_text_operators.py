@@ -6,17 +6,18 @@ import math
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_near_duplicates, drop_repeated_lines
-from rankscope.llm.byte_pairs import SPLIT_PATTERN, encode_documents, load_encoding, safe_chunks, tokenizer_path
+from rankscope.llm.byte_pairs import SPLIT_PATTERN, encode_documents, load_encoding, portions, safe_chunks, tokenizer_path
 from rankscope.llm.hidden_markov import frequent_words, score_texts, words_of
 from rankscope.llm.language_id import identify_languages, language_samples
 from rankscope.llm.line_dedup import dedup_lines
 from rankscope.llm.mixing import Node, leaf_budgets, mix_sources, share_out
-from rankscope.llm.ngram_join import join_similar_texts, prefix_depth
+from rankscope.llm.ngram_join import join_similar_texts, likely_rows, prefix_depth
 from rankscope.llm.sampling import bounded_sample
 from rankscope.llm.token_counts import count_tokens
 from rankscope.llm.toxicity import fit_toxicity, labelled_texts, score_toxicity
@@ -94,6 +95,15 @@ def test_byte_pair_ids_equal_the_library_and_decode_exactly(spark):
         assert bytes(decoded) == (text or "").encode()
 
 
+def test_a_batch_of_long_texts_is_encoded_in_portions(spark):
+    texts = pd.Series(["a" * 6, None, "", "b" * 20, "c", "d"])
+    found = list(portions(texts, 10))
+    assert [list(part) for part in found] == [["a" * 6, None, ""], ["b" * 20], ["c", "d"]]
+    long = [f"{i} " * 200_000 for i in range(12)]
+    encoded = encode_documents(docs(spark, long).coalesce(1), tokenizer_path("byte_bpe_multi_50k.tiktoken"))
+    assert {i: bytes(d).decode() for i, d in by_id(encoded, "decoded").items()} == dict(enumerate(long))
+
+
 def test_chunks_join_to_the_text():
     text = "word  \n next " * 900
     assert "".join(safe_chunks(text, 100)) == text and len(list(safe_chunks(text, 100))) > 50
@@ -132,6 +142,14 @@ def test_ngram_join_matches_brute_force(spark):
         assert found[i] == (linked[i].sum(), first, first == i)
 
 
+def test_rows_without_a_partner_mostly_go_before_the_join(spark):
+    rows = spark.range(20_000).select("id", F.xxhash64("id").alias("key"))
+    wanted = rows.where("id % 100 = 0")
+    kept = {r["id"] for r in likely_rows(rows, wanted, "key").collect()}
+    assert kept >= set(range(0, 20_000, 100)) and len(kept) < 300
+    assert likely_rows(rows, wanted.limit(0), "key").count() == 0
+
+
 def test_prefixes_shorten_until_the_recall_is_met():
     assert prefix_depth(0.8, 0.5) > prefix_depth(0.8, 0.99)
     assert 1 - (1 - 0.8 ** prefix_depth(0.8, 0.99)) ** 12 >= 0.99
